@@ -95,12 +95,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         pushed = directed.join(labels, directed["src"] == labels["cik"]).select(
             F.col("dst").alias("cik"), F.col("label"))
         step = labels.unionByName(pushed).groupBy("cik").agg(F.min("label").alias("label"))
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.cik"), "left").select(
-            F.col("s.cik").alias("cik"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+        hop_to = step.toDF("t_cik", "t_label")
+        hop = step.join(hop_to, step["label"] == hop_to["t_cik"], "left").select(
+            step["cik"], F.least(step["label"], F.coalesce(hop_to["t_label"], step["label"])).alias("label"))
         new = materialize(hop)
-        changed = new.alias("n").join(labels.alias("o"), "cik").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
+        old = labels.toDF("cik", "old_label")
+        changed = new.join(old, "cik").where(F.col("label") != F.col("old_label")).limit(1).count()
         labels = new
         if changed == 0:
             break
