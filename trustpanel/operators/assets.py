@@ -174,13 +174,33 @@ def failure_reason(d: Dictionary) -> Column:
                   F.lit("bad_numeric")))
 
 
+def parse_texts(texts: DataFrame, d: Dictionary) -> DataFrame:
+    """Parse every text of a (path, text) table: block, status and failure reason per path."""
+    cut = block_columns(F.col("text"))
+    blocks = texts.select(F.col("path").alias("cik"), F.lit(None).cast("string").alias("accession_number"),
+                          *[cut[k].alias(k) for k in ("status", "open_tags", "block_length", "block")])
+    parsed = parse_blocks(blocks, d).withColumn("reason", failure_reason(d))
+    return parsed.withColumnRenamed("cik", "path").drop("accession_number")
+
+
 class ParsedFilings:
-    """Parsed asset data of the eligible filings, computed once and shared."""
+    """Parsed asset data of the eligible filings, computed once and shared.
+
+    Parsed results may be given per text path (`parsed_paths`, from
+    `parse_texts`), as streaming and incremental runs keep them between runs;
+    otherwise the eligible filings' texts are read and parsed here.
+    """
 
-    def __init__(self, eligible: DataFrame, texts: DataFrame, d: Dictionary):
+    def __init__(self, eligible: DataFrame, texts: DataFrame | None, d: Dictionary,
+                 parsed_paths: DataFrame | None = None):
         self.eligible = eligible
         self.dictionary = d
-        found = materialize(parse_blocks(filing_blocks(eligible, texts), d).withColumn("reason", failure_reason(d)))
+        if parsed_paths is None:
+            found = materialize(parse_blocks(filing_blocks(eligible, texts), d).withColumn(
+                "reason", failure_reason(d)))
+        else:
+            found = materialize(filings_of(eligible).join(
+                parsed_paths.withColumnRenamed("path", "file_path"), "file_path").drop("file_path"))
         missing = missing_texts(filings_of(eligible), found).select(
             "*", F.lit(False).alias("malformed"), F.lit(None).cast(found.schema["assets"].dataType).alias("assets"),
             F.lit("no_asset_block").alias("reason"))

@@ -44,17 +44,23 @@ def text_flags(texts: DataFrame, paths: DataFrame, markers=C.CMBS_MARKERS) -> Da
     the texts are filtered where they are read and never shuffled.
     """
     wanted = broadcast_if_small(paths.select("path").distinct())
+    return marker_flags(texts.join(wanted, "path", "left_semi"), markers)
+
+
+def marker_flags(texts: DataFrame, markers=C.CMBS_MARKERS) -> DataFrame:
+    """(path, nonempty, has_marker) of every text, for runs that keep flags between batches."""
     hit = None
     for m in markers:
         hit = F.col("text").contains(m) if hit is None else hit | F.col("text").contains(m)
-    return texts.join(wanted, "path", "left_semi").select(
-        "path", (F.length("text") > 0).alias("nonempty"), hit.alias("has_marker"))
+    return texts.select("path", (F.length("text") > 0).alias("nonempty"), hit.alias("has_marker"))
 
 
-def classify(latest: DataFrame, texts: DataFrame, markers=C.CMBS_MARKERS) -> DataFrame:
+def classify(latest: DataFrame, texts: DataFrame | None, markers=C.CMBS_MARKERS,
+             flags: DataFrame | None = None) -> DataFrame:
     """Flag each filer from its latest asset report's text: true, false, or null if unavailable."""
     keyed = latest.withColumn("path", X.raw_path("cik", "accession_number"))
-    flags = text_flags(texts, keyed, markers)
+    if flags is None:
+        flags = text_flags(texts, keyed, markers)
     ok = F.coalesce(F.col("nonempty"), F.lit(False))
     return keyed.join(flags, "path", "left").select(
         "cik", "company_name", "accession_number", ok.alias("request_ok"),

@@ -23,7 +23,7 @@ from trustpanel.operators import index as I
 from trustpanel.operators import quality as Q
 from trustpanel.operators import reports as R
 from trustpanel.operators.dictionary import dictionary_schema as _dictionary_schema
-from trustpanel.operators.ordering import with_position
+from trustpanel.plans import build as B
 from trustpanel.plans.pipeline import Pipeline
 from trustpanel.sources import sinks as S
 from trustpanel.sources.tables import read_table
@@ -286,21 +286,16 @@ def build_panels(spark: SparkSession, tables: str, output_dir: str | None = None
     """Build and write the per-trust loan, property and failed datasets and the parse summary."""
     out = _out(spark, output_dir, "panels")
     p = Pipeline.from_folder(spark, tables)
-    S.write_trust_datasets(p.loan_panel, p.property_panel, p.failed, f"{out}/trusts")
+    B.build_with_state(p, out)
     R.trust_parse_summary(p.eligible, p.failed, p.loan_panel, p.property_panel).write.mode("overwrite").parquet(
         f"{out}/trust_parse_summary")
     return p, out
 
 
-def _read_loans(spark: SparkSession, p: Pipeline, folder: str) -> DataFrame:
-    schema = p.loan_panel.schema
-    return S.read_trust_dataset(spark, folder, "loan", schema).select(*schema.fieldNames())
-
-
 def build_loan_panel(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """The loan panel after superseding and amount checks, written per trust."""
     p, out = build_panels(spark, tables, output_dir)
-    return _read_loans(spark, p, f"{out}/trusts")
+    return B.PanelStore.for_pipeline(p, f"{out}/trusts").read("loan")
 
 
 def build_property_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,32 +321,20 @@ def trust_parse_summary(spark: SparkSession, tables: str) -> DataFrame:
     return R.trust_parse_summary(p.eligible, p.failed, p.loan_panel, p.property_panel)
 
 
-def consolidate(spark: SparkSession, p: Pipeline, trust_folder: str, out: str) -> DataFrame:
-    """Stack every trust's datasets into three all-trust datasets; the loan one numbered in panel order."""
-    loans = S.read_trust_dataset(spark, trust_folder, "loan", p.loan_panel.schema)
-    props = S.read_trust_dataset(spark, trust_folder, "prop", p.property_panel.schema)
-    failed_schema = S.published_failed(p.failed).schema
-    failed = S.read_trust_dataset(spark, trust_folder, "failed", failed_schema)
-    # The written panel holds only dictionary columns; each row's filing order
-    # is joined back on its (loan, period) key, which is unique in the panel.
-    order_cols = p.loan_panel_full.select(
-        F.col("loanID").alias("_lid"), F.col(Q.BEGIN).alias("_b"), F.col(Q.END).alias("_e"),
-        "source_file", "line_no", "asset_pos")
-    rows = loans.join(order_cols, [loans["loanID"] == F.col("_lid"), loans[Q.BEGIN].eqNullSafe(F.col("_b")),
-                                   loans[Q.END].eqNullSafe(F.col("_e"))], "left").drop("_lid", "_b", "_e")
-    rows = rows.join(Q.first_appearance(p.typed_loans), "loanID", "left")
-    numbered = with_position(rows, [F.col("CIK").asc(), F.col("_first").asc(), Q.row_order().asc()])
-    loan_cols = p.loan_panel.schema.fieldNames()
-    numbered.select(*loan_cols, "position").write.mode("overwrite").parquet(f"{out}/loan")
-    props.select(*p.property_panel.schema.fieldNames()).write.mode("overwrite").parquet(f"{out}/prop")
-    failed.select(*failed_schema.fieldNames()).write.mode("overwrite").parquet(f"{out}/failed")
-    return spark.read.schema(numbered.select(*loan_cols, "position").schema).parquet(f"{out}/loan")
-
-
 def consolidate_panels(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Build the per-trust datasets, then combine them into all-trust datasets in panel order."""
     p, out = build_panels(spark, tables, output_dir)
-    return consolidate(spark, p, f"{out}/trusts", f"{out}/all")
+    return B.consolidate_store(p, B.PanelStore.for_pipeline(p, f"{out}/trusts"), f"{out}/all")
+
+
+def run_all_stages(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Every stage in order, from index lines to consolidated panels, with each output's row count."""
+    return B.run_all_stages(spark, tables, output_dir)
+
+
+def resume_after_stop(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Build or finish building the panels in `output_dir`, redoing only unfinished trust batches."""
+    return B.resume_after_stop(spark, tables, output_dir)
 
 
 # ================================================================ panel reports

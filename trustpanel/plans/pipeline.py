@@ -25,9 +25,16 @@ from trustpanel.sources.tables import Inputs
 
 class Pipeline:
     def __init__(self, spark: SparkSession, inputs: Inputs, keywords=C.AUTO_KEYWORDS,
-                 markers=C.CMBS_MARKERS, base_url: str = C.DEFAULT_BASE_URL):
+                 markers=C.CMBS_MARKERS, base_url: str = C.DEFAULT_BASE_URL,
+                 text_flags: DataFrame | None = None, parsed_paths: DataFrame | None = None,
+                 trusts: DataFrame | None = None):
+        """`text_flags` and `parsed_paths` replace reading texts with results kept by
+        earlier runs; `trusts` (a cik column) limits the parse and panels to those trusts."""
         self.spark = spark
         self.inputs = inputs
+        self.text_flags = text_flags
+        self.parsed_paths = parsed_paths
+        self.trusts = trusts
         self.keywords = keywords
         self.markers = markers
         self.base_url = base_url
@@ -60,7 +67,7 @@ class Pipeline:
 
     @cached_property
     def classification(self) -> DataFrame:
-        return D.classify(self.latest_abs, self.inputs.raw_texts, self.markers)
+        return D.classify(self.latest_abs, self.inputs.raw_texts, self.markers, self.text_flags)
 
     @cached_property
     def cmbs_index(self) -> DataFrame:
@@ -98,9 +105,16 @@ class Pipeline:
     def dictionary(self) -> Dictionary:
         return Dictionary.from_table(self.inputs.data_dictionary)
 
+    @cached_property
+    def eligible_in_scope(self) -> DataFrame:
+        """Eligible rows of the trusts being built (all of them unless limited)."""
+        if self.trusts is None:
+            return self.eligible
+        return self.eligible.join(self.trusts.select("cik").distinct(), "cik", "left_semi")
+
     @cached_property
     def parsed(self) -> A.ParsedFilings:
-        return A.ParsedFilings(self.eligible, self.inputs.raw_texts, self.dictionary)
+        return A.ParsedFilings(self.eligible_in_scope, self.inputs.raw_texts, self.dictionary, self.parsed_paths)
 
     @cached_property
     def failed(self) -> DataFrame:
