@@ -47,20 +47,26 @@ def parse_schema(d: Dictionary) -> T.StructType:
 
 # ---------------------------------------------------------------- blocks
 
-def block_columns(text: Column) -> dict[str, Column]:
-    """The first asset block: from the last open tag before the first close tag
-    through that close tag."""
-    head = F.substring_index(text, _CLOSE, 1)
-    ok = (F.instr(text, _CLOSE) > 0) & (F.instr(head, _OPEN) > 0)
-    block = F.concat(F.lit(_OPEN), F.substring_index(head, _OPEN, -1), F.lit(_CLOSE))
-    opens = (F.length(text) - F.length(F.replace(text, F.lit(_OPEN), F.lit("")))) / len(_OPEN)
-    ok = F.coalesce(ok, F.lit(False))
-    return {
-        "status": F.when(ok, F.lit("ok")).otherwise(F.lit("no_asset_block")),
-        "open_tags": F.coalesce(opens.cast("bigint"), F.lit(0).cast("bigint")),
-        "block_length": F.when(ok, F.length(block).cast("bigint")),
-        "block": F.when(ok, block),
-    }
+def cut_blocks(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The first asset block of each `text`: from the last open tag before the
+    first close tag through that close tag, with its status, the number of open
+    tags in the whole text and the block length.
+
+    The text before the first close tag is cut once and the block built once
+    from it, in separate projections, so each large string is scanned a fixed
+    number of times.
+    """
+    text = F.col("text")
+    step = df.select(*keep, F.substring_index(text, _CLOSE, 1).alias("_head"),
+                     (F.instr(text, _CLOSE) > 0).alias("_closed"),
+                     ((F.length(text) - F.length(F.replace(text, F.lit(_OPEN), F.lit("")))) / len(_OPEN))
+                     .cast("bigint").alias("open_tags"))
+    ok = F.coalesce(F.col("_closed") & (F.instr("_head", _OPEN) > 0), F.lit(False))
+    step = step.select(*keep, "open_tags", ok.alias("_ok"), F.when(ok, F.concat(
+        F.lit(_OPEN), F.substring_index("_head", _OPEN, -1), F.lit(_CLOSE))).alias("block"))
+    return step.select(*keep, F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("no_asset_block")).alias("status"),
+                       F.coalesce("open_tags", F.lit(0).cast("bigint")).alias("open_tags"),
+                       F.length("block").cast("bigint").alias("block_length"), "block")
 
 
 def filings_of(eligible: DataFrame) -> DataFrame:
@@ -77,10 +83,21 @@ def filing_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
     """
     filings = filings_of(eligible)
     wanted = broadcast_if_small(filings)
-    cut = block_columns(F.col("text"))
-    found = texts.join(wanted, texts["path"] == wanted["file_path"]).select(
-        "cik", "accession_number", *[cut[k].alias(k) for k in ("status", "open_tags", "block_length", "block")])
-    return found
+    found = spread(texts.join(wanted, texts["path"] == wanted["file_path"]), texts)
+    return cut_blocks(found, ["cik", "accession_number"])
+
+
+def spread(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread rows over all cores when their source is read by fewer tasks than there are cores.
+
+    Parsing is CPU-bound per text. A large text table is read by many tasks
+    and is left in place; a table stored in a few row groups would otherwise
+    be parsed by a few cores, so its (already narrowed) rows are redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def missing_texts(filings: DataFrame, found: DataFrame) -> DataFrame:
@@ -176,9 +193,8 @@ def failure_reason(d: Dictionary) -> Column:
 
 def parse_texts(texts: DataFrame, d: Dictionary) -> DataFrame:
     """Parse every text of a (path, text) table: block, status and failure reason per path."""
-    cut = block_columns(F.col("text"))
-    blocks = texts.select(F.col("path").alias("cik"), F.lit(None).cast("string").alias("accession_number"),
-                          *[cut[k].alias(k) for k in ("status", "open_tags", "block_length", "block")])
+    blocks = cut_blocks(texts.select(F.col("path").alias("cik"), F.lit(None).cast("string").alias(
+        "accession_number"), "text"), ["cik", "accession_number"])
     parsed = parse_blocks(blocks, d).withColumn("reason", failure_reason(d))
     return parsed.withColumnRenamed("cik", "path").drop("accession_number")
 

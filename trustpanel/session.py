@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark import StorageLevel
@@ -63,15 +64,41 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_RUN_FOLDERS: dict[str, str] = {}
+
+
+def _run_folder(spark: SparkSession, root: str) -> str:
+    """A folder of this process's intermediate tables, removed when the process exits."""
+    if root not in _RUN_FOLDERS:
+        folder = f"{root.rstrip('/')}/trustpanel-stages-{uuid.uuid4().hex[:12]}"
+        _RUN_FOLDERS[root] = folder
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+        def remove() -> None:
+            try:
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(conf).delete(path, True)
+            except Exception:
+                pass
+        atexit.register(remove)
+    return _RUN_FOLDERS[root]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once for several consumers.
 
-    With a shared checkpoint folder the result is written there and its lineage
-    cut, so a lost executor costs no recomputation; without one it is persisted,
-    and lost blocks are recomputed from lineage.
+    With a shared checkpoint folder the result is written there as a Parquet
+    table in one pass and read back, which cuts the lineage: a lost executor
+    costs no recomputation. Without one it is persisted, and lost blocks are
+    recomputed from lineage.
     """
-    if checkpoint_root(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is not None:
+        path = f"{_run_folder(spark, root)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
