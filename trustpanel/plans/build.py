@@ -258,21 +258,20 @@ def refresh_panels(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
 
 
 def upsert_loan_rows(spark: SparkSession, typed_state: DataFrame, panel: DataFrame, new_rows: DataFrame,
-                     retired: DataFrame, out: str) -> DataFrame:
+                     retired_rows: DataFrame, out: str) -> DataFrame:
     """Merge newly typed loan rows into a loan panel by loan and reporting period.
 
     `typed_state` holds every typed row the panel was built from (superseded
-    and amount-rejected rows included, with their order columns), `retired`
-    the (cik, accession_number) of filings no longer parsed. The loans touched
-    by new or retired rows are re-checked from the merged rows; the others keep
-    their panel rows. The merged panel and state are written to new folders,
-    each committed as a whole.
+    and amount-rejected rows included, with their order columns);
+    `retired_rows` are rows of that state no longer parsed (a filing that lost
+    its eligibility or whose row changed). The loans touched by new or retired
+    rows are re-checked from the merged rows; the others keep their panel rows.
+    The merged panel and state are written to new folders, each committed as a
+    whole, so readers see the old version or the new one.
     """
-    retired_keys = retired.select(F.col("cik").alias("CIK"), F.col("accession_number").alias("accessionNumber"))
-    kept_state = typed_state.join(retired_keys, ["CIK", "accessionNumber"], "left_anti")
-    gone = typed_state.join(retired_keys, ["CIK", "accessionNumber"], "left_semi")
-    merged = kept_state.unionByName(new_rows.select(*typed_state.columns))
-    touched = new_rows.select("loanID").unionByName(gone.select("loanID")).distinct()
+    cols = typed_state.columns
+    merged = typed_state.exceptAll(retired_rows.select(*cols)).unionByName(new_rows.select(*cols))
+    touched = new_rows.select("loanID").unionByName(retired_rows.select("loanID")).distinct()
     rows = merged.join(touched, "loanID", "left_semi")
     winners = Q.supersede(rows)
     rechecked = Q.consistent_rows(winners, Q.modal_amounts(winners)).select(*panel.columns)

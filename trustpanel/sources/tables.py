@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "index_lines": "source_file string, line_no bigint, line string",
@@ -53,3 +54,13 @@ class Inputs:
             data_dictionary=read_table(spark, folder, "data_dictionary"),
             fetch_log=read_table(spark, folder, "fetch_log") if with_fetch_log else None,
         )
+
+    def as_of(self, cutoff) -> "Inputs":
+        """The inputs as they stood at `cutoff`: files landed by then, and index
+        lines of filings made by then (layout and preamble lines always kept)."""
+        at = F.lit(cutoff).cast("timestamp_ntz")
+        listing = self.raw_listing.where(F.col("modification_time") <= at)
+        texts = self.raw_texts.join(listing.select("path"), "path", "left_semi")
+        filed = F.try_to_date(F.substring("line", 91, 10), "yyyy-MM-dd")
+        lines = self.index_lines.where(filed.isNull() | (filed <= F.to_date(at)))
+        return Inputs(lines, listing, texts, self.data_dictionary, self.fetch_log)
