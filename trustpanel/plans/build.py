@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustpanel.functions import constants as C
 from trustpanel.operators import deals as D
 from trustpanel.operators import eligibility as E
 from trustpanel.operators import index as I
@@ -280,3 +281,39 @@ def upsert_loan_rows(spark: SparkSession, typed_state: DataFrame, panel: DataFra
     result.write.parquet(f"{out}/loan_panel-{version}")
     merged.write.parquet(f"{out}/typed_state-{version}")
     return spark.read.schema(result.schema).parquet(f"{out}/loan_panel-{version}")
+
+
+def fetch_until_complete(spark: SparkSession, inputs: Inputs, fetch, out: str, max_rounds: int = 10,
+                         base_url: str = C.DEFAULT_BASE_URL) -> DataFrame:
+    """Plan, fetch and plan again until every needed filing has landed or a round lands nothing.
+
+    Each round lists the latest asset reports needed for classification and
+    the CMBS filings not landed yet, hands that manifest to `fetch` (which
+    returns the landed files' listing rows and texts) and adds what landed.
+    A round that lands nothing gives up on what is still pending. The panels
+    are then built and written under `out`; the result is one row per round:
+    files requested, files landed, and files still pending after the round.
+    """
+    listing, texts = inputs.raw_listing, inputs.raw_texts
+    rounds = []
+    for r in range(1, max_rounds + 1):
+        p = Pipeline(spark, Inputs(inputs.index_lines, listing, texts, inputs.data_dictionary))
+        manifest = materialize(
+            D.classification_fetch_plan(p.latest_abs, listing, base_url).select("url", "target_path")
+            .unionByName(D.filing_fetch_plan(p.cmbs_index, listing, base_url).select("url", "target_path"))
+            .distinct())
+        requested = manifest.count()
+        if requested == 0:
+            rounds.append((r, 0, 0, 0))
+            break
+        got_listing, got_texts = fetch(manifest)
+        new = materialize(got_listing.join(listing.select("path"), "path", "left_anti"))
+        landed = new.where(F.col("length") > 0).count()
+        listing = materialize(listing.unionByName(new))
+        texts = texts.unionByName(got_texts.join(new.select("path"), "path", "left_semi"))
+        rounds.append((r, requested, landed, requested - landed))
+        if landed == 0:
+            break
+    final = Pipeline(spark, Inputs(inputs.index_lines, listing, texts, inputs.data_dictionary))
+    write_panels(final, PanelStore.for_pipeline(final, f"{out}/trusts"))
+    return spark.createDataFrame(rounds, "round int, requested bigint, landed bigint, pending bigint")

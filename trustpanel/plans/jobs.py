@@ -20,6 +20,7 @@ from trustpanel.operators import eligibility as E
 from trustpanel.operators import fetchlog as FL
 from trustpanel.operators import graph as G
 from trustpanel.operators import index as I
+from trustpanel.operators import names as N
 from trustpanel.operators import quality as Q
 from trustpanel.operators import reports as R
 from trustpanel.operators.dictionary import dictionary_schema as _dictionary_schema
@@ -401,3 +402,12 @@ def fetch_retries(spark: SparkSession, tables: str) -> DataFrame:
 
 def rate_cap_violations(spark: SparkSession, tables: str, cap: int = FL.RATE_CAP) -> DataFrame:
     return FL.rate_cap_violations(read_table(spark, tables, "fetch_log"), cap)
+
+
+# ================================================================ name classifier
+
+
+def cmbs_name_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Per asset-report filer: label from its text (if classified), split, and the name model's score."""
+    p = Pipeline.from_folder(spark, tables)
+    return N.classify_names(N.name_examples(p.classification, p.latest_abs))
