@@ -222,7 +222,8 @@ def build_panels_resumable(spark: SparkSession, tables: str, output_dir: str | N
 def resume_after_stop(spark: SparkSession, tables: str, output_dir: str | None = None,
                       batches: int = 4) -> DataFrame:
     """Build (or finish building) the panels in `output_dir`; the all-trust loan dataset."""
-    return build_panels_resumable(spark, tables, output_dir, batches)
+    loans = build_panels_resumable(spark, tables, output_dir, batches)
+    return loans.drop("position")
 
 
 def build_with_state(p: Pipeline, out: str) -> DataFrame:
@@ -276,7 +277,7 @@ def upsert_loan_rows(spark: SparkSession, typed_state: DataFrame, panel: DataFra
     rows = merged.join(touched, "loanID", "left_semi")
     winners = Q.supersede(rows)
     rechecked = Q.consistent_rows(winners, Q.modal_amounts(winners)).select(*panel.columns)
-    result = panel.join(touched, "loanID", "left_anti").unionByName(rechecked)
+    result = panel.join(touched, "loanID", "left_anti").select(*panel.columns).unionByName(rechecked)
     version = uuid.uuid4().hex[:12]
     result.write.parquet(f"{out}/loan_panel-{version}")
     merged.write.parquet(f"{out}/typed_state-{version}")
