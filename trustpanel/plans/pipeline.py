@@ -122,7 +122,8 @@ class Pipeline:
 
     @cached_property
     def typed_base(self) -> DataFrame:
-        return self.parsed.typed_base()
+        # Shared by the loan rows, the property rows and the reports over them.
+        return materialize(self.parsed.typed_base())
 
     @cached_property
     def typed_loans(self) -> DataFrame:
@@ -145,7 +146,8 @@ class Pipeline:
     @cached_property
     def loan_panel_full(self) -> DataFrame:
         """Loan panel rows with their order columns."""
-        return Q.consistent_rows(self.superseding, self.modes)
+        # Shared by the panel output, the property alignment and the panel order.
+        return materialize(Q.consistent_rows(self.superseding, self.modes))
 
     @cached_property
     def property_panel_full(self) -> DataFrame:
