@@ -82,14 +82,17 @@ def plan_index_fetch(spark: SparkSession, tables: str, start: str = C.DEFAULT_CA
 
 
 def index_form_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, distinct filers and distinct filings per quarter filed and form type."""
     return I.form_profile(index_rows(spark, tables))
 
 
 def index_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Index data lines that are blank, repeated, carry an over-long filer id or miss a field."""
     return I.anomalies(spark, _lines(spark, tables))
 
 
 def filer_name_history(spark: SparkSession, tables: str) -> DataFrame:
+    """First and last filing date of each name of filers that filed under several names."""
     return I.name_history(index_rows(spark, tables))
 
 
@@ -97,18 +100,22 @@ def filer_name_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def auto_name_exclusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Asset-report rows set aside by auto or vehicle keywords in the company name, with the keyword."""
     return D.auto_name_exclusion(Pipeline.from_folder(spark, tables).abs_index)
 
 
 def latest_abs_filing(spark: SparkSession, tables: str) -> DataFrame:
+    """Each filer's latest asset report (last non-null values in filing order), which decides its class."""
     return Pipeline.from_folder(spark, tables).latest_abs
 
 
 def cmbs_classification(spark: SparkSession, tables: str) -> DataFrame:
+    """Each filer flagged from its latest report's text: property tags present, absent, or text missing."""
     return Pipeline.from_folder(spark, tables).classification
 
 
 def classification_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Filers not classified as CMBS, with the counts of filers checked, texts found and CMBS deals."""
     return D.classification_summary(Pipeline.from_folder(spark, tables).classification)
 
 
@@ -124,6 +131,7 @@ def identify_cmbs_deals(spark: SparkSession, tables: str, output_dir: str | None
 
 
 def classification_fetch_plan(spark: SparkSession, tables: str, base_url: str = C.DEFAULT_BASE_URL) -> DataFrame:
+    """Latest asset reports whose file has not landed, which must be fetched before classifying."""
     p = Pipeline.from_folder(spark, tables)
     return D.classification_fetch_plan(p.latest_abs, p.inputs.raw_listing, base_url)
 
@@ -142,10 +150,12 @@ def plan_filing_fetch(spark: SparkSession, tables: str, base_url: str = C.DEFAUL
 
 
 def landed_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed-file listing as (filer, filing) pairs with size, emptiness and landing time."""
     return R.landed_files(read_table(spark, tables, "raw_listing"))
 
 
 def duplicate_landed_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files whose text is byte-identical to another file's, grouped by content."""
     return R.duplicate_landed_texts(read_table(spark, tables, "raw_texts"))
 
 
@@ -155,6 +165,7 @@ def orphan_landed_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def landing_lag_by_quarter(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from filing to landing of the CMBS filings' files, per quarter filed."""
     p = Pipeline.from_folder(spark, tables)
     return R.landing_lag_by_quarter(p.cmbs_index, p.inputs.raw_listing)
 
@@ -163,29 +174,35 @@ def landing_lag_by_quarter(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cofiling_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """The co-filing graph: one edge per pair of filers listed on the same CMBS filing."""
     return Pipeline.from_folder(spark, tables).edges
 
 
 def depositor_degrees(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct co-filing partners per filer; more than one marks a depositor."""
     return Pipeline.from_folder(spark, tables).degrees
 
 
 def depositor_trust_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Each depositor with every filer it co-filed with, the shared filings and their date range."""
     p = Pipeline.from_folder(spark, tables)
     return G.depositor_trust_map(p.edges_dated, p.degrees)
 
 
 def cofiling_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Filer families: connected components of the co-filing graph, named by their smallest filer id."""
     p = Pipeline.from_folder(spark, tables)
     nodes = p.cmbs_index.where(F.col("cik").isNotNull()).select("cik")
     return G.connected_components(nodes, p.edges)
 
 
 def download_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per non-depositor filer, the share of its CMBS-index rows whose file landed non-empty."""
     return Pipeline.from_folder(spark, tables).completeness
 
 
 def prospectus_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Date and count of each complete trust's final prospectuses (the earliest date counts)."""
     return Pipeline.from_folder(spark, tables).prospectus
 
 
@@ -200,24 +217,29 @@ def eligible_filings(spark: SparkSession, tables: str, output_dir: str | None =
 
 
 def exclusion_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Filers excluded as depositors and trusts excluded as incompletely downloaded, with labels."""
     p = Pipeline.from_folder(spark, tables)
     return E.exclusion_report(p.degrees, p.completeness, p.cmbs_index)
 
 
 def scope_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of eligible asset-report filings and of trusts they belong to."""
     return E.scope_summary(Pipeline.from_folder(spark, tables).eligible)
 
 
 def trust_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Each eligible trust's name on its last eligible filing, its filing count and date span."""
     return E.trust_names(Pipeline.from_folder(spark, tables).eligible)
 
 
 def prospectus_gate_drops(spark: SparkSession, tables: str) -> DataFrame:
+    """Asset reports the prospectus gate removes, with the reason."""
     p = Pipeline.from_folder(spark, tables)
     return E.prospectus_gate_drops(p.cmbs_index, p.degrees, p.completeness, p.prospectus, p.eligible)
 
 
 def duplicate_trust_panels(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of eligible filers sharing filings, which would count the same loans twice."""
     return E.duplicate_trust_panels(Pipeline.from_folder(spark, tables).eligible)
 
 
@@ -238,32 +260,39 @@ def sample_filings_for_review(spark: SparkSession, tables: str, fraction: float
 
 
 def asset_blocks(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each eligible filing's asset block is, and whether one was found."""
     p = Pipeline.from_folder(spark, tables)
     return A.asset_blocks(p.eligible, p.inputs.raw_texts)
 
 
 def asset_records(spark: SparkSession, tables: str) -> DataFrame:
+    """One record per asset element of each well-formed block, with the single-property loan tests."""
     return Pipeline.from_folder(spark, tables).parsed.asset_records()
 
 
 def failed_filings(spark: SparkSession, tables: str) -> DataFrame:
+    """Eligible filings whose asset data cannot be used, with the first reason; they add no rows."""
     return Pipeline.from_folder(spark, tables).failed
 
 
 def typed_loan_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Kept assets of usable eligible filings as loan rows typed by the data dictionary."""
     return Pipeline.from_folder(spark, tables).typed_loan_output()
 
 
 def repeated_assets(spark: SparkSession, tables: str) -> DataFrame:
+    """Asset numbers listed more than once within one filing's block."""
     return R.repeated_assets(Pipeline.from_folder(spark, tables).parsed.asset_records())
 
 
 def multi_property_exclusions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trust, loan assets left out as multi-property or split entries, by cause."""
     p = Pipeline.from_folder(spark, tables)
     return R.multi_property_exclusions(p.parsed.asset_records(), p.failed)
 
 
 def dictionary_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Element names of kept assets against the dictionary's loan variables: mapped, dropped, never seen."""
     p = Pipeline.from_folder(spark, tables)
     kept = p.parsed.kept_assets().select("cik", "accession_number", "asset_pos")
     blocks = A.filing_blocks(p.eligible, p.inputs.raw_texts)
@@ -272,11 +301,13 @@ def dictionary_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cast_nulls_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per typed variable, values present in the XML that typing turned into nulls."""
     p = Pipeline.from_folder(spark, tables)
     return R.cast_nulls(p.typed_loans, p.typed_properties, p.typed_base, p.dictionary)
 
 
 def dictionary_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """The dictionary as the ordered, typed output schema of each entity."""
     return _dictionary_schema(read_table(spark, tables, "data_dictionary"))
 
 
@@ -300,24 +331,29 @@ def build_loan_panel(spark: SparkSession, tables: str, output_dir: str | None =
 
 
 def build_property_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """The property of each loan observation, kept where that loan survived quality control."""
     return Pipeline.from_folder(spark, tables).property_panel
 
 
 def supersede_amendments(spark: SparkSession, tables: str) -> DataFrame:
+    """Loan rows removed as duplicates or superseded reports, with the row that replaced each."""
     p = Pipeline.from_folder(spark, tables)
     return Q.superseded_rows(p.typed_loans, p.superseding)
 
 
 def modal_amounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each loan's consensus original-amount bucket and how many periods agree with it."""
     return Pipeline.from_folder(spark, tables).modes
 
 
 def amount_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Loan rows dropped because their amount disagrees with the loan's consensus or is missing."""
     p = Pipeline.from_folder(spark, tables)
     return Q.amount_outliers(p.superseding, p.modes)
 
 
 def trust_parse_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per eligible trust: filings, parsed, failed, and its loan and property row counts."""
     p = Pipeline.from_folder(spark, tables)
     return R.trust_parse_summary(p.eligible, p.failed, p.loan_panel, p.property_panel)
 
@@ -342,48 +378,59 @@ def resume_after_stop(spark: SparkSession, tables: str, output_dir: str | None =
 
 
 def loan_history_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per loan: periods reported, first and last period end, consensus amount, latest balance and status."""
     p = Pipeline.from_folder(spark, tables)
     return R.loan_history_summary(p.loan_panel, p.modes)
 
 
 def trust_period_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trust and period end: loans, original and period-end balance totals, delinquent loans."""
     return R.trust_period_totals(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def failed_then_amended(spark: SparkSession, tables: str) -> DataFrame:
+    """For each failed filing, the first later amendment of its trust that parsed."""
     p = Pipeline.from_folder(spark, tables)
     return R.failed_then_amended(p.failed, p.eligible)
 
 
 def missing_monthly_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Months with no loan row between each trust's first and last reported period."""
     return R.missing_monthly_reports(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def latest_property_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest observation of every property in the property panel."""
     return R.latest_property_snapshot(Pipeline.from_folder(spark, tables).property_panel)
 
 
 def workout_code_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Loan periods and loans per workout-strategy and modification code."""
     return R.workout_code_counts(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def delinquency_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of payment-status changes between loans' consecutive reported periods."""
     return R.delinquency_transitions(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def loan_balance_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Change in period-end balance from each loan's previous reported period."""
     return R.loan_balance_changes(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def loan_id_format_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Trusts reporting one asset under differently written numbers ('3' and '03')."""
     return R.loan_id_format_conflicts(Pipeline.from_folder(spark, tables).loan_panel)
 
 
 def approx_distinct_loans_by_quarter(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct loans per quarter of the period end, estimated with HyperLogLog++."""
     return R.approx_distinct_loans_by_quarter(Pipeline.from_folder(spark, tables).loan_panel, rsd)
 
 
 def approx_amount_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles of loans' consensus amounts per property type from a quantile sketch."""
     p = Pipeline.from_folder(spark, tables)
     snapshot = R.latest_property_snapshot(p.property_panel)
     return R.approx_amount_quantiles(p.modes, snapshot, accuracy)
@@ -393,14 +440,17 @@ def approx_amount_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
 
 
 def fetch_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per purpose: targets attempted, succeeded and failed, requests, percent successful."""
     return FL.fetch_summary(read_table(spark, tables, "fetch_log"))
 
 
 def fetch_retries(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fetched target: attempts, first success, attempts before it and the wait."""
     return FL.fetch_retries(read_table(spark, tables, "fetch_log"))
 
 
 def rate_cap_violations(spark: SparkSession, tables: str, cap: int = FL.RATE_CAP) -> DataFrame:
+    """One-second windows in which the fetcher sent more requests than the cap."""
     return FL.rate_cap_violations(read_table(spark, tables, "fetch_log"), cap)
 
 
