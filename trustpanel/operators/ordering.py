@@ -45,3 +45,37 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     out = sorted_df.join(F.broadcast(offsets), part == F.col("_part"))
     return out.withColumn(name, F.col("_offset") + F.col("_rid").bitwiseAND(F.lit(mask)) + 1).drop(
         "_rid", "_part", "_offset")
+
+
+CHUNK_ROWS = 1_000_000
+
+
+def first_following(df: DataFrame, key: str, order: Sequence[str], target: Column, take: Sequence[str],
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each row with the `take` columns of the first later row of the same key where `target` holds.
+
+    Rows are numbered in one global (key, order) sequence and cut into chunks
+    of at most `chunk_rows` consecutive rows. Within a chunk a window finds the
+    next target position; a small table of each chunk's first target carries
+    the answer across chunk ends. The next target is then joined by its
+    position, so no key, however many rows it holds, is gathered into one task
+    and no pairs of rows are formed.
+    """
+    numbered = with_position(df.withColumn("_target", target),
+                             [F.col(key).asc()] + [F.col(c).asc() for c in order], "_pos")
+    chunk = F.floor((F.col("_pos") - 1) / F.lit(chunk_rows))
+    numbered = numbered.withColumn("_chunk", chunk)
+    within = Window.partitionBy("_chunk").orderBy("_pos").rowsBetween(1, Window.unboundedFollowing)
+    local = numbered.withColumn("_next", F.min(F.when(F.col("_target"), F.col("_pos"))).over(within))
+    firsts = numbered.where(F.col("_target")).groupBy("_chunk").agg(F.min("_pos").alias("_first"))
+    # One row per chunk (rows / chunk_rows of them): the first target in any later chunk.
+    per_chunk = numbered.select("_chunk").distinct().join(firsts, "_chunk", "left")
+    carry = per_chunk.select("_chunk", F.min("_first").over(
+        Window.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    resolved = local.join(F.broadcast(carry), "_chunk", "left").withColumn(
+        "_next_pos", F.coalesce("_next", "_later"))
+    targets = numbered.where(F.col("_target")).select(
+        F.col("_pos").alias("_next_pos"), F.col(key).alias("_next_key"), *[F.col(c).alias(f"next_{c}") for c in take])
+    out = resolved.join(targets, "_next_pos", "left")
+    same = F.col("_next_key") == F.col(key)
+    return out.select(*df.columns, *[F.when(same, F.col(f"next_{c}")).alias(f"next_{c}") for c in take])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
-from trustpanel.operators.ordering import with_position
+from trustpanel.operators.ordering import first_following, with_position
 from trustpanel.operators.quality import BEGIN, END
 
 # ---------------------------------------------------------------- landed files
@@ -231,20 +231,24 @@ def latest_property_snapshot(props: DataFrame) -> DataFrame:
 
 
 def failed_then_amended(failed: DataFrame, eligible: DataFrame) -> DataFrame:
+    """For each failed row, the first later amendment of its trust that did not fail.
+
+    Failed rows and candidate amendments are put in one (trust, filing order)
+    sequence and each failed row takes the next amendment after it, without
+    pairing every failure with every amendment of its trust.
+    """
     bad_rows = failed.select("source_file", "line_no")
     fixes = eligible.where(F.col("form_type") == C.AMENDMENT_FORM).join(bad_rows, ["source_file", "line_no"],
                                                                         "left_anti")
-    fixes = fixes.select(F.col("cik").alias("_c"), F.col("accession_number").alias("_acc"),
-                         F.col("date_filed").alias("_d"), F.col("source_file").alias("_f"),
-                         F.col("line_no").alias("_l"))
-    later = ((F.col("_c") == F.col("cik")) &
-             (F.struct("_d", "_f", "_l") > F.struct("date_filed", "source_file", "line_no")))
-    candidates = failed.join(fixes, later, "left")
-    first = candidates.groupBy("cik", "accession_number", "source_file", "line_no", "reason", "date_filed").agg(
-        F.min_by(F.struct("_acc", "_d"), F.struct("_d", "_f", "_l")).alias("_m"))
-    return first.select("cik", "accession_number", "source_file", "line_no", "reason",
-                        F.col("_m._acc").alias("amended_accession"),
-                        F.datediff(F.col("_m._d"), F.col("date_filed")).alias("days_to_amend"))
+    cols = ["cik", "accession_number", "date_filed", "source_file", "line_no"]
+    events = failed.select(*cols, "reason", F.lit(False).alias("is_fix")).unionByName(
+        fixes.select(*cols, F.lit(None).cast("string").alias("reason"), F.lit(True).alias("is_fix")))
+    nxt = first_following(events, "cik", ["date_filed", "source_file", "line_no"], F.col("is_fix"),
+                          ["accession_number", "date_filed"])
+    return nxt.where(~F.col("is_fix")).select(
+        "cik", "accession_number", "source_file", "line_no", "reason",
+        F.col("next_accession_number").alias("amended_accession"),
+        F.datediff(F.col("next_date_filed"), F.col("date_filed")).alias("days_to_amend"))
 
 
 def approx_distinct_loans_by_quarter(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
