@@ -3,7 +3,7 @@
 Each constant computes one job's result directly from the input tables,
 registered as views under their table names (index_lines, raw_listing,
 raw_texts, data_dictionary, fetch_log). The tests run them with DuckDB and
-compare with the Spark jobs; they state the same contract a second way and
+compare with the Spark jobs; they state the same results a second way and
 share no code with the jobs.
 """
 
