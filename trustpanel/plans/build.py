@@ -26,7 +26,7 @@ from trustpanel.operators import quality as Q
 from trustpanel.operators import reports as R
 from trustpanel.operators.ordering import with_position
 from trustpanel.plans.pipeline import Pipeline
-from trustpanel.session import broadcast_if_small, materialize
+from trustpanel.session import materialize
 from trustpanel.sources import sinks as S
 from trustpanel.sources.tables import Inputs
 
@@ -74,17 +74,13 @@ class PanelStore:
     def write_trusts(self, loan: DataFrame, prop: DataFrame, failed: DataFrame, trusts: DataFrame) -> None:
         """Replace the datasets of the given trusts (a cik column) with these rows."""
         frames = {"loan": loan, "prop": prop, "failed": S.published_failed(failed)}
-        scope = broadcast_if_small(trusts.select(F.col("cik").alias("CIK")).distinct())
         counts = None
         for name, df in frames.items():
             path = f"{self.folder}/{name}"
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("CIK").parquet(path)
-            # Count what was written for the trusts in scope (partition pruning on CIK).
-            if not _exists(self.spark, path):
-                continue
-            written = self.spark.read.schema(df.schema).option("basePath", path).parquet(path)
-            c = (written.join(scope, "CIK", "left_semi").groupBy("CIK").agg(F.count(F.lit(1)).alias("rows"))
-                 .withColumn("dataset", F.lit(name)))
+            # Counted from the new rows, not from disk: a trust left with no rows keeps
+            # its old partition on disk, and the manifest must show it as empty.
+            c = df.groupBy("CIK").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name))
             counts = c if counts is None else counts.unionByName(c)
         keys = trusts.select(F.col("cik").alias("CIK")).distinct().select(
             "CIK", F.explode(F.array(*[F.lit(n) for n in DATASETS])).alias("dataset"))

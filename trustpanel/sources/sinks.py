@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustpanel.operators.index import INDEX_COLUMNS, PUBLISHED_HEADERS
+from trustpanel.operators.index import PUBLISHED_HEADERS
 
 FAILED_HEADERS = {
     **PUBLISHED_HEADERS, "accession_number": "Accession Number", "file_path": "File Path",
