@@ -46,22 +46,3 @@ def published_failed(failed: DataFrame) -> DataFrame:
     """Failed filings with the published headers and the filer id as partition key."""
     cols = [F.col(c).alias(h) for c, h in FAILED_HEADERS.items() if c != "cik"]
     return failed.select(F.col("cik").alias("CIK"), *cols, "source_file", "line_no")
-
-
-def write_trust_datasets(loan: DataFrame, prop: DataFrame, failed: DataFrame, folder: str,
-                         replace: str = "all") -> None:
-    """Loan, property and failed datasets, one partition per trust (CIK).
-
-    With replace='all' each dataset is replaced in full, so a trust whose
-    failures were fixed keeps no stale failed rows. With replace='present' only
-    the trusts present in the new rows are replaced (dynamic partition overwrite).
-    """
-    mode = "static" if replace == "all" else "dynamic"
-    for name, df in (("loan", loan), ("prop", prop), ("failed", published_failed(failed))):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("CIK").parquet(f"{folder}/{name}"))
-
-
-def read_trust_dataset(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """All trusts of one dataset; the explicit schema keeps CIK as text."""
-    return spark.read.schema(schema).option("basePath", f"{folder}/{name}").parquet(f"{folder}/{name}")
