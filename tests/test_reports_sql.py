@@ -31,6 +31,7 @@ def report(p, name):
     return {
         "loan_history_summary": lambda: R.loan_history_summary(p.loan_panel, p.modes),
         "trust_period_totals": lambda: R.trust_period_totals(p.loan_panel),
+        "servicer_transfers": lambda: R.servicer_transfers(p.loan_panel),
         "missing_monthly_reports": lambda: R.missing_monthly_reports(p.loan_panel),
         "workout_code_counts": lambda: R.workout_code_counts(p.loan_panel),
         "loan_balance_changes": lambda: R.loan_balance_changes(p.loan_panel),

@@ -280,3 +280,13 @@ def trust_parse_summary(eligible: DataFrame, failed: DataFrame, loans: DataFrame
 
     return out.select("cik", "trust_name", "filings", (F.col("filings") - z("failed")).alias("parsed"),
                       z("failed").alias("failed"), z("loan_rows").alias("loan_rows"), z("prop_rows").alias("prop_rows"))
+
+
+def servicer_transfers(panel: DataFrame) -> DataFrame:
+    """Loan periods whose primary servicer differs from the loan's previous reported period."""
+    s = "primaryServicerName"
+    rows = previous_rows(panel, [END, s]).where(
+        F.col("_has_prev") & F.col(s).isNotNull() & F.col(f"prev_{s}").isNotNull()
+        & (F.col(s) != F.col(f"prev_{s}")))
+    return rows.select("loanID", "CIK", BEGIN, END, F.col(f"prev_{END}").alias("prev_period_end"),
+                       F.col(f"prev_{s}").alias("from_servicer"), F.col(s).alias("to_servicer"))

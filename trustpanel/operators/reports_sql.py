@@ -140,7 +140,18 @@ FROM failed f LEFT JOIN eligible e
 GROUP BY f.cik, f.accession_number, f.source_file, f.line_no, f.reason, f.date_filed
 """
 
+SERVICER_TRANSFERS_SQL = """
+SELECT loanID, CIK, reportingPeriodBeginningDate, reportingPeriodEndDate, prev_period_end, from_servicer,
+       to_servicer FROM (
+  SELECT *, lag(reportingPeriodEndDate) OVER w AS prev_period_end, lag(primaryServicerName) OVER w AS from_servicer,
+         primaryServicerName AS to_servicer
+  FROM loan_panel WHERE reportingPeriodEndDate IS NOT NULL
+  WINDOW w AS (PARTITION BY loanID ORDER BY reportingPeriodEndDate, reportingPeriodBeginningDate NULLS FIRST))
+WHERE from_servicer IS NOT NULL AND to_servicer IS NOT NULL AND from_servicer <> to_servicer
+"""
+
 BY_REPORT = {
+    "servicer_transfers": SERVICER_TRANSFERS_SQL,
     "loan_history_summary": LOAN_HISTORY_SUMMARY_SQL,
     "trust_period_totals": TRUST_PERIOD_TOTALS_SQL,
     "missing_monthly_reports": MISSING_MONTHLY_REPORTS_SQL,

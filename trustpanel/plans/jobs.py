@@ -419,6 +419,11 @@ def loan_balance_changes(spark: SparkSession, tables: str) -> DataFrame:
     return R.loan_balance_changes(Pipeline.from_folder(spark, tables).loan_panel)
 
 
+def servicer_transfers(spark: SparkSession, tables: str) -> DataFrame:
+    """Loan periods whose primary servicer changed from the loan's previous reported period."""
+    return R.servicer_transfers(Pipeline.from_folder(spark, tables).loan_panel)
+
+
 def loan_id_format_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Trusts reporting one asset under differently written numbers ('3' and '03')."""
     return R.loan_id_format_conflicts(Pipeline.from_folder(spark, tables).loan_panel)
