@@ -22,12 +22,6 @@ def trim_blanks(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"^[ \t]+|[ \t]+$", "")
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """Null for a value that is empty after trimming white space, else the value."""
-    c = col(c)
-    return F.when(F.trim(F.regexp_replace(c, r"\s+", " ")) != "", c)
-
-
 def is_blank(c: str | Column) -> Column:
     """True for null or white-space-only text."""
     c = col(c)
@@ -120,6 +114,3 @@ def filing_order(date: str = "date_filed", source: str = "source_file", line: st
     """Order of a filing: date filed, then index file and line."""
     return F.struct(F.col(date).alias("d"), F.col(source).alias("f"), F.col(line).alias("l"))
 
-
-def year_quarter(c: str | Column) -> tuple[Column, Column]:
-    return F.year(col(c)).alias("year"), F.quarter(col(c)).alias("quarter")

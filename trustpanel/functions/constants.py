@@ -46,9 +46,6 @@ CODE_FIELDS = (
     "workoutStrategyCode", "modificationCode",
 )
 
-# Key of a loan observation besides loanID.
-PERIOD_FIELDS = ("reportingPeriodBeginningDate", "reportingPeriodEndDate")
-
 # Date layouts tried in order for dictionary datetime fields.
 DATE_FORMATS = ("M-d-yyyy", "yyyy-M-d", "M/d/yyyy")
 
@@ -78,11 +75,5 @@ INDEX_URL_TEMPLATE = "full-index/{year}/QTR{quarter}/form.idx"
 INDEX_FILE_TEMPLATE = "full-index/{year}Q{quarter}_form.idx"
 DEFAULT_CALENDAR_START = "2016-11-23"
 
-# Failure reasons, in the order they are tested.
-FAILURE_REASONS = (
-    "no_asset_block", "malformed_xml", "no_assets", "missing_asset_number",
-    "bad_property_count", "bad_numeric",
-)
-
 ASSET_BLOCK_OPEN = "<assetData"
 ASSET_BLOCK_CLOSE = "</assetData>"

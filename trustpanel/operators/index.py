@@ -177,8 +177,9 @@ def pending_quarters(spark: SparkSession, lines: DataFrame, start: str = C.DEFAU
                .select(F.regexp_extract("source_file", r"([0-9]{4})Q([1-4])_form\.idx$", 1).cast("int").alias("year"),
                        F.regexp_extract("source_file", r"([0-9]{4})Q([1-4])_form\.idx$", 2).cast("int").alias("quarter")))
     missing = cal.join(present, ["year", "quarter"], "left_anti")
-    return missing.select(
-        "year", "quarter",
-        F.concat(F.lit(base_url), F.format_string("full-index/%d/QTR%d/form.idx", "year", "quarter")).alias("url"),
-        F.format_string("full-index/%dQ%d_form.idx", "year", "quarter").alias("target_path"),
-    )
+
+    def fmt(template: str):
+        return F.format_string(template.replace("{year}", "%d").replace("{quarter}", "%d"), "year", "quarter")
+
+    return missing.select("year", "quarter", F.concat(F.lit(base_url), fmt(C.INDEX_URL_TEMPLATE)).alias("url"),
+                          fmt(C.INDEX_FILE_TEMPLATE).alias("target_path"))

@@ -13,7 +13,6 @@ from trustpanel.functions import columns as X
 
 BEGIN, END = "reportingPeriodBeginningDate", "reportingPeriodEndDate"
 PERIOD_KEY = ("loanID", BEGIN, END)
-INTERNAL = ("source_file", "line_no", "asset_pos", "_key_loan", "_key_acc")
 
 
 def row_order() -> Column:
@@ -85,6 +84,6 @@ def first_appearance(typed: DataFrame) -> DataFrame:
     return typed.groupBy("loanID").agg(F.min(row_order()).alias("_first"))
 
 
-def panel_order(loans: DataFrame, typed: DataFrame) -> list:
-    """Trust, then each loan's first appearance, then the row's own order."""
+def panel_order() -> list:
+    """Trust, then each loan's first appearance (`_first`), then the row's own order."""
     return [F.col("CIK").asc(), F.col("_first").asc(), row_order().asc()]

@@ -125,7 +125,7 @@ def consolidate_store(p: Pipeline, store: PanelStore, out: str) -> DataFrame:
     rows = loans.join(order_cols, [loans["loanID"] == F.col("_lid"), loans[Q.BEGIN].eqNullSafe(F.col("_b")),
                                    loans[Q.END].eqNullSafe(F.col("_e"))], "left").drop("_lid", "_b", "_e")
     rows = rows.join(Q.first_appearance(p.typed_loans), "loanID", "left")
-    numbered = with_position(rows, [F.col("CIK").asc(), F.col("_first").asc(), Q.row_order().asc()])
+    numbered = with_position(rows, Q.panel_order())
     loan_cols = store.schemas["loan"].fieldNames() + ["position"]
     numbered.select(*loan_cols).write.mode("overwrite").parquet(f"{out}/loan")
     store.read("prop").write.mode("overwrite").parquet(f"{out}/prop")

@@ -164,16 +164,5 @@ class Pipeline:
     def typed_loan_output(self) -> DataFrame:
         return self.typed_loans.select(*self.dictionary.names("loan"), "source_file", "line_no", "asset_pos")
 
-    def failed_output(self) -> DataFrame:
-        return self.failed
-
-    def panel_with_position(self) -> DataFrame:
-        """Loan panel numbered in panel order (trust, loan's first appearance, row)."""
-        from trustpanel.operators.ordering import with_position
-        firsts = Q.first_appearance(self.typed_loans)
-        rows = self.loan_panel_full.join(firsts, "loanID")
-        numbered = with_position(rows, Q.panel_order(rows, self.typed_loans))
-        return numbered.select(*self.dictionary.names("loan"), "position")
-
     def eligible_trusts(self) -> DataFrame:
         return self.eligible.select("cik").distinct()

@@ -54,16 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder for a job's written tables."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the "
-            "cluster or pass an explicit output folder")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 _RUN_FOLDERS: dict[str, str] = {}
 
 
