@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trustpanel.session import materialize
 
+from .id_filter import likely_rows
 from .words import LOWER, Words, chunks, whole_groups
 
 MIN_WORDS = 50
@@ -149,7 +150,7 @@ def word_ranges(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # The grid keeps the distinct ranges of one document few, however many ask for them.
     ranges = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    return docs.join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, low int, high int, words binary")
+    return likely_rows(docs, wanted).join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, low int, high int, words binary")
 
 
 def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
