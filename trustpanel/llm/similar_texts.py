@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trustpanel.operators.components import components
 from trustpanel.session import materialize
 
+from .id_filter import likely_rows
 from .words import LOWER, Words, chunks, mix
 
 SHINGLE = 5
@@ -143,7 +144,8 @@ def _family_sets(docs: DataFrame, families: DataFrame) -> DataFrame:
                 "doc_id": part["doc_id"], "family": part["family"], "size": pa.array(np.diff(borders)),
                 "shingles": pa.array([values[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])], pa.binary())})
 
-    return docs.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id") \
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    return likely_rows(docs, families).join(families, "doc_id") \
         .select("doc_id", "family", "text").mapInArrow(run, "doc_id long, family long, size long, shingles binary")
 
 
