@@ -29,11 +29,13 @@ from .words import chunks
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space that stands before more white space, or doubled at the end: one word.
 EXTRA_SPACE = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
+# A comma or point next to another sign.
+SIGNS = re.compile(r"[,.](?:[^\w\s]|_)|(?:[^\w\s]|_)[,.]")
 # Beyond this letter, Unicode versions differ on what is a letter, so the library cuts.
 LATIN = "\u024f"
 _library_cut = ByteLevel(add_prefix_space=False, use_regex=True)
-# Pieces of text whose encodings a worker remembers at once.
-CACHE_PIECES = 400_000
+# Pieces of text and words whose encodings a worker remembers at once.
+CACHE_PIECES, CACHE_WORDS = 400_000, 800_000
 # Bytes of a word looked at together to find the tokens that may come next.
 VIEW = 6
 # Ends a word's last symbol in vocabularies that mark it; no UTF-8 text has this byte.
@@ -176,7 +178,7 @@ class ByteLevelCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.labels = self.automaton.labels | {n: s.encode() for s, n in self.special.items()}
-        self.words = PieceTable(self._encode_word)
+        self.words = PieceTable(self._encode_word, CACHE_WORDS)
         self.pieces = PieceTable(self._encode_piece)
 
     def _encode_word(self, word: str) -> bytes:
@@ -211,6 +213,14 @@ class ByteLevelCodec:
         return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I").tolist())).decode("utf-8", "replace")
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class LowerCaseCodec(ByteLevelCodec):
     """Encoding for vocabularies of lower-case words with marked ends, without white space."""
 
@@ -229,6 +239,10 @@ class LowerCaseCodec(ByteLevelCodec):
     def _encode_plain(self, text: str) -> bytes:
         # Letter by letter: a capital sigma does not depend on its place here.
         text = text.replace("\u03a3", "\u03c3").lower()
+        # A comma or point beside a letter or digit is a word of its own; set apart, it leaves
+        # fewer different pieces. Beside other signs it belongs to theirs.
+        if _is_latin(text) and not SIGNS.search(text):
+            text = text.replace(",", " ,").replace(".", " .")
         return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
 
 
