@@ -35,7 +35,7 @@ SIGNS = re.compile(r"[,.](?:[^\w\s]|_)|(?:[^\w\s]|_)[,.]")
 LATIN = "\u024f"
 _library_cut = ByteLevel(add_prefix_space=False, use_regex=True)
 # Pieces of text and words whose encodings a worker remembers at once.
-CACHE_PIECES, CACHE_WORDS = 400_000, 800_000
+CACHE_PIECES, CACHE_WORDS = 200_000, 400_000
 # Bytes of a word looked at together to find the tokens that may come next.
 VIEW = 6
 # Ends a word's last symbol in vocabularies that mark it; no UTF-8 text has this byte.

@@ -8,11 +8,12 @@ words or n-grams meet with a probability of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Texts handled at once by one task; a longer single text is handled alone.
 CHUNK_BYTES = 1 << 20
@@ -156,3 +157,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         held = [batch.slice(cut)]
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text a function over several texts wants kept, with all columns.
+
+    Each row is judged where it is read, so no text moves between machines.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                yield part.filter(pa.array(keep(part["text"]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
