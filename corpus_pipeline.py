@@ -9,10 +9,12 @@ below the cluster's checkpoint folder and read again.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trustpanel.llm import language_id, packing, passages, queries, repetition, similar_texts
+from trustpanel.llm import packing, passages, queries, repetition, similar_texts
+from trustpanel.llm.words import filter_texts
 from trustpanel.session import materialize
 
 # Least probability of the most likely language; below it a text mixes languages evenly.
@@ -21,14 +23,18 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the rules on length and repetition."""
-    return docs.join(repetition.repetition_report(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return filter_texts(docs, lambda texts: repetition.measure(texts)["kept"])
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the model knows and recognises."""
-    found = language_id.identify_languages(docs, queries.fitted_languages(spark, folder))
-    sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(sure.select("doc_id"), "doc_id", "left_semi")
+    model = queries.fitted_languages(spark, folder)
+
+    def sure(texts: pa.Array) -> np.ndarray:
+        probabilities, has_letter = model.scores(texts)
+        return has_letter & (probabilities.max(axis=1) >= MIN_LANGUAGE_SCORE)
+
+    return filter_texts(docs, sure)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
