@@ -29,13 +29,13 @@ from .words import chunks
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space that stands before more white space, or doubled at the end: one word.
 EXTRA_SPACE = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
-# A comma or point next to another sign.
-SIGNS = re.compile(r"[,.](?:[^\w\s]|_)|(?:[^\w\s]|_)[,.]")
+# A comma or point next to another sign, or after white space.
+SIGNS = re.compile(r"[,.](?:[^\w\s]|_)|(?:\W|_)[,.]")
 # Beyond this letter, Unicode versions differ on what is a letter, so the library cuts.
 LATIN = "\u024f"
 _library_cut = ByteLevel(add_prefix_space=False, use_regex=True)
-# Pieces of text and words whose encodings a worker remembers at once.
-CACHE_PIECES, CACHE_WORDS = 200_000, 400_000
+# Pieces of text whose encodings a worker remembers at once.
+CACHE_PIECES = 300_000
 # Bytes of a word looked at together to find the tokens that may come next.
 VIEW = 6
 # Ends a word's last symbol in vocabularies that mark it; no UTF-8 text has this byte.
@@ -101,7 +101,7 @@ class Automaton:
         for spelled in self.numbers:
             if len(spelled) > VIEW:
                 self.reach[spelled[:VIEW]] = max(self.reach.get(spelled[:VIEW], 0), len(spelled))
-        self.views = PieceTable(self._candidates)
+        self.views = PieceTable(self._candidates, CACHE_PIECES // 3)
 
     def _candidates(self, view: bytes) -> list[tuple[int, int]]:
         """The tokens that a view begins with and their lengths, longest first."""
@@ -166,6 +166,16 @@ class Automaton:
         return path
 
 
+def _signs_apart(text: str, mark: str) -> str:
+    """The text with a mark before commas and points that are words of their own, which
+    leaves fewer different pieces; beside other signs they belong to those."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if SIGNS.search(text) else text.replace(",", mark + ",").replace(".", mark + ".")
+
+
 class ByteLevelCodec:
     """Encoding and decoding as a byte-level tokenizer's definition (its JSON text) says."""
 
@@ -178,20 +188,22 @@ class ByteLevelCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.labels = self.automaton.labels | {n: s.encode() for s, n in self.special.items()}
-        self.words = PieceTable(self._encode_word, CACHE_WORDS)
         self.pieces = PieceTable(self._encode_piece)
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = self.automaton.encode(word.encode() + self.word_end)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _encode_piece(self, piece: str) -> bytes:
         if piece and max(piece) > LATIN:
             return self._encode_rare(piece)
-        return b"".join(map(self.words.__getitem__, self.split.findall(piece)))
+        words = self.split.findall(piece)
+        if len(words) != 1:
+            return b"".join(map(self.pieces.__getitem__, words))
+        return self._encode_word(words[0])
+
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.automaton.encode(word.encode() + self.word_end)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_rare(self, piece: str) -> bytes:
-        return b"".join(self.words[piece[a:b]] for _, (a, b) in _library_cut.pre_tokenize_str(piece))
+        return b"".join(self._encode_word(piece[a:b]) for _, (a, b) in _library_cut.pre_tokenize_str(piece))
 
     def encode(self, text: str) -> bytes:
         """Token numbers as little-endian unsigned 32-bit integers."""
@@ -204,7 +216,7 @@ class ByteLevelCodec:
         if "\0" in text:
             return self._encode_piece(text)
         # Single white space starts a new word, so what lies between is encoded alone.
-        parts = EXTRA_SPACE.split(text)
+        parts = EXTRA_SPACE.split(_signs_apart(text, "\0"))
         for k in range(0, len(parts), 2):
             parts[k] = parts[k].replace(" ", "\0 ").replace("\n", "\0\n\0")
         return b"".join(map(self.pieces.__getitem__, "\0".join(parts).split("\0")))
@@ -213,14 +225,6 @@ class ByteLevelCodec:
         return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I").tolist())).decode("utf-8", "replace")
 
 
-def _is_latin(text: str) -> bool:
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
-
-
 class LowerCaseCodec(ByteLevelCodec):
     """Encoding for vocabularies of lower-case words with marked ends, without white space."""
 
@@ -229,31 +233,31 @@ class LowerCaseCodec(ByteLevelCodec):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        self.definition, self.library = definition, None
 
     def _encode_rare(self, piece: str) -> bytes:
+        if self.library is None:
+            self.library = Tokenizer.from_str(self.definition)
+            self.library.encode_special_tokens = True
         ids = self.library.encode(piece, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_plain(self, text: str) -> bytes:
         # Letter by letter: a capital sigma does not depend on its place here.
         text = text.replace("\u03a3", "\u03c3").lower()
-        # A comma or point beside a letter or digit is a word of its own; set apart, it leaves
-        # fewer different pieces. Beside other signs it belongs to theirs.
-        if _is_latin(text) and not SIGNS.search(text):
-            text = text.replace(",", " ,").replace(".", " .")
-        return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
+        text = _signs_apart(text, " ").replace("\n", " ")
+        return b"".join(map(self.pieces.__getitem__, text.split(" ")))
 
 
 _codecs: dict[tuple[type, str], ByteLevelCodec] = {}
 
 
-def codec_for(definition: str, kind: type = ByteLevelCodec) -> ByteLevelCodec:
-    """One codec for each definition and Python worker."""
+def codec_for(definition: str, kind: type = ByteLevelCodec, remembered: int = CACHE_PIECES) -> ByteLevelCodec:
+    """One codec for each definition and Python worker, which remembers so many pieces."""
     key = kind, hashlib.sha256(definition.encode()).hexdigest()
     if key not in _codecs:
         _codecs[key] = kind(definition)
+    _codecs[key].pieces.limit = remembered
     return _codecs[key]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trustpanel.session import materialize
 
-from .bpe_automaton import LowerCaseCodec, codec_for
+from .bpe_automaton import CACHE_PIECES, LowerCaseCodec, codec_for
 from .words import chunks
 
 LENGTH = 2048
@@ -81,7 +81,8 @@ def _merge(table: pa.Table, length: int) -> pa.Table:
                      "fill": pa.array(fill), "members": pa.array(members, kind), "open": pa.array(go_on)})
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, tokens: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, tokens: bool = True,
+                   remembered: int = CACHE_PIECES) -> DataFrame:
     """Tokenize documents and place them in as few sequences as possible.
 
     A document is its tokens and a closing token 0. Only documents longer than a sequence
@@ -91,6 +92,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
     leave no gap), and ids, the tokens themselves, if `tokens` is set. A null or empty
     text is the closing token alone. Only doc_id and text are read. `tokenizer_file`
     is a BPE tokenizer for lower-case words in JSON form, read where this is called.
+    `remembered` is the number of words whose tokens a worker keeps: 300,000 take about
+    100 MB, and more save time where memory allows.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -111,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
         return pa.RecordBatch.from_arrays(arrays, fields), first + len(fill)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(definition, LowerCaseCodec)
+        codec = codec_for(definition, LowerCaseCodec, remembered)
         rows, ids, following = [], [], TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in chunks(batch):

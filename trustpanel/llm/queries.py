@@ -39,7 +39,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
-    return packing.pack_documents(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), tokens=False)
+    return packing.pack_documents(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), tokens=False, remembered=800_000)
 
 
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
