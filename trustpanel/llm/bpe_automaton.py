@@ -261,6 +261,11 @@ def codec_for(definition: str, kind: type = ByteLevelCodec, remembered: int = CA
     return _codecs[key]
 
 
+def forget_codecs() -> None:
+    """Free the memory of this Python worker's codecs."""
+    _codecs.clear()
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every whole text, decode it again, and give the digests of both.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trustpanel.session import materialize
 
-from .bpe_automaton import CACHE_PIECES, LowerCaseCodec, codec_for
+from .bpe_automaton import CACHE_PIECES, LowerCaseCodec, codec_for, forget_codecs
 from .words import chunks
 
 LENGTH = 2048
@@ -82,7 +82,7 @@ def _merge(table: pa.Table, length: int) -> pa.Table:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, tokens: bool = True,
-                   remembered: int = CACHE_PIECES) -> DataFrame:
+                   remembered: int = CACHE_PIECES, keep_tables: bool = True) -> DataFrame:
     """Tokenize documents and place them in as few sequences as possible.
 
     A document is its tokens and a closing token 0. Only documents longer than a sequence
@@ -93,7 +93,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
     text is the closing token alone. Only doc_id and text are read. `tokenizer_file`
     is a BPE tokenizer for lower-case words in JSON form, read where this is called.
     `remembered` is the number of words whose tokens a worker keeps: 300,000 take about
-    100 MB, and more save time where memory allows.
+    100 MB, and more save time where memory allows. Workers keep them for their next task
+    unless `keep_tables` is off, which leaves the memory to other jobs.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -129,6 +130,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
                     out, following = flush(rows, ids, following)
                     rows, ids = [], []
                     yield out
+        if not keep_tables:
+            forget_codecs()
         if rows:
             yield flush(rows, ids, following)[0]
 
