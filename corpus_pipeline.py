@@ -50,7 +50,8 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize and place the texts in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), tokens=False)
+    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), tokens=False,
+                                  remembered=100_000, keep_tables=False)
 
 
 STAGES = [
