@@ -118,13 +118,7 @@ class Asset:
         if not self.is_loan:
             return False
         pc, n = self.property_count, self.asset_number
-        if pc is not None and pc != 1:
-            return False
-        if n is not None and ("." in n or "-" in n):
-            return False
-        if pc is None or n is None:
-            return None
-        return True
+        return pc == 1 and not (n and ("." in n or "-" in n))
 
     def prop(self):
         ps = self.kids.get("property") or []

@@ -35,3 +35,13 @@ def test_components_match_union_find(spark):
     edge_df = spark.createDataFrame(edges, "cik_a string, cik_b string")
     got = {r["cik"]: (r["component"], r["component_size"]) for r in connected_components(node_df, edge_df).collect()}
     assert got == union_find(nodes, edges)
+
+
+def test_a_chain_of_three_hundred(spark):
+    nodes = [f"{i:010d}" for i in range(301)]
+    order = nodes.copy()
+    random.Random(3).shuffle(order)
+    edges = [tuple(sorted(pair)) for pair in zip(order, order[1:])]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "cik string"),
+                               spark.createDataFrame(edges, "cik_a string, cik_b string")).collect()
+    assert {tuple(r) for r in got} == {(n, nodes[0], 301) for n in nodes}

@@ -156,8 +156,10 @@ def asset_number(a: Column) -> Column:
 
 
 def is_kept(a: Column) -> Column:
-    n = asset_number(a)
-    return is_loan(a) & (property_count(a) == 1) & ~n.contains(".") & ~n.contains("-")
+    """Whether an asset is a single-property loan; never null. A count that is no integer
+    is not one property, and a missing number holds no '.' or '-'."""
+    n = F.coalesce(asset_number(a), F.lit(""))
+    return is_loan(a) & F.coalesce(property_count(a) == 1, F.lit(False)) & ~n.contains(".") & ~n.contains("-")
 
 
 def _bad_number(c: Column, kind: str) -> Column:
@@ -187,7 +189,7 @@ def failure_reason(d: Dictionary) -> Column:
             .when(F.exists(assets, lambda a: is_loan(a) & asset_number(a).isNull()), F.lit("missing_asset_number"))
             .when(F.exists(assets, lambda a: is_loan(a) & first_count_text(a).isNotNull()
                            & ~X.is_int_text(first_count_text(a))), F.lit("bad_property_count"))
-            .when(F.exists(assets, lambda a: F.coalesce(is_kept(a), F.lit(False)) & has_bad_numeric(a, d)),
+            .when(F.exists(assets, lambda a: is_kept(a) & has_bad_numeric(a, d)),
                   F.lit("bad_numeric")))
 
 

@@ -30,9 +30,6 @@ class Dictionary:
     def names(self, entity: str) -> list[str]:
         return [v for v, _ in getattr(self, entity)]
 
-    def typed(self, entity: str, kinds: tuple[str, ...]) -> list[str]:
-        return [v for v, t in getattr(self, entity) if t in kinds]
-
 
 def spark_type(data_type: str) -> str:
     return C.DICTIONARY_TYPES.get(data_type, "string")

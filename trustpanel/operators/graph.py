@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustpanel.functions import columns as X
+from trustpanel.operators.components import components
 from trustpanel.session import materialize
 
 
@@ -79,32 +80,10 @@ def depositor_trust_map(edges_dated: DataFrame, degrees: DataFrame) -> DataFrame
         F.coalesce("partner_is_depositor", F.lit(False)).alias("partner_is_depositor"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    Minimum-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Labels only decrease and stay inside the component, so the fixed point is
-    the component minimum whatever the number of rounds. Each round's labels
-    are materialized to keep the lineage short.
-    """
-    directed = both_directions(edges).where(F.col("src") != F.col("dst"))
-    directed = materialize(directed)
-    labels = materialize(nodes.select("cik").distinct().select("cik", F.col("cik").alias("label")))
-    for _ in range(max_rounds):
-        pushed = directed.join(labels, directed["src"] == labels["cik"]).select(
-            F.col("dst").alias("cik"), F.col("label"))
-        step = labels.unionByName(pushed).groupBy("cik").agg(F.min("label").alias("label"))
-        hop_to = step.toDF("t_cik", "t_label")
-        hop = step.join(hop_to, step["label"] == hop_to["t_cik"], "left").select(
-            step["cik"], F.least(step["label"], F.coalesce(hop_to["t_label"], step["label"])).alias("label"))
-        new = materialize(hop)
-        old = labels.toDF("cik", "old_label")
-        changed = new.join(old, "cik").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its connected component."""
+    found = components(both_directions(edges), "src", "dst")
+    labels = materialize(nodes.select("cik").distinct().join(found, F.col("cik") == F.col("node"), "left").select(
+        "cik", F.coalesce("component", "cik").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("cik", F.col("label").alias("component"), "component_size")

@@ -60,7 +60,7 @@ def validated_layout(spark: SparkSession, lines: DataFrame) -> DataFrame:
     bad = sorted(r["source_file"] for r in rows if not r["valid"])
     if bad:
         raise InvalidIndexFile(
-            "index files without a 'Form Type' header before a '---' separator: " + ", ".join(bad[:10]))
+            "index files without a 'Form Type' header before a '---' separator: " + ", ".join(bad))
     return F.broadcast(spark.createDataFrame(
         [(r["source_file"], r["separator_line"]) for r in rows],
         "source_file string, separator_line bigint"))

@@ -65,13 +65,14 @@ def first_following(df: DataFrame, key: str, order: Sequence[str], target: Colum
                              [F.col(key).asc()] + [F.col(c).asc() for c in order], "_pos")
     chunk = F.floor((F.col("_pos") - 1) / F.lit(chunk_rows))
     numbered = numbered.withColumn("_chunk", chunk)
-    within = Window.partitionBy("_chunk").orderBy("_pos").rowsBetween(1, Window.unboundedFollowing)
+    # Backwards, so that the frame only grows and each row costs the same.
+    within = Window.partitionBy("_chunk").orderBy(F.desc("_pos")).rowsBetween(Window.unboundedPreceding, -1)
     local = numbered.withColumn("_next", F.min(F.when(F.col("_target"), F.col("_pos"))).over(within))
     firsts = numbered.where(F.col("_target")).groupBy("_chunk").agg(F.min("_pos").alias("_first"))
     # One row per chunk (rows / chunk_rows of them): the first target in any later chunk.
     per_chunk = numbered.select("_chunk").distinct().join(firsts, "_chunk", "left")
     carry = per_chunk.select("_chunk", F.min("_first").over(
-        Window.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+        Window.orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
     resolved = local.join(F.broadcast(carry), "_chunk", "left").withColumn(
         "_next_pos", F.coalesce("_next", "_later"))
     targets = numbered.where(F.col("_target")).select(

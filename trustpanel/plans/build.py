@@ -13,6 +13,7 @@ old or the new partitions of a trust, never a half-written one read as complete.
 from __future__ import annotations
 
 import copy
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -280,7 +281,7 @@ def upsert_loan_rows(spark: SparkSession, typed_state: DataFrame, panel: DataFra
     return spark.read.schema(result.schema).parquet(f"{out}/loan_panel-{version}")
 
 
-def fetch_until_complete(spark: SparkSession, inputs: Inputs, fetch, out: str, max_rounds: int = 10,
+def fetch_until_complete(spark: SparkSession, inputs: Inputs, fetch, out: str,
                          base_url: str = C.DEFAULT_BASE_URL) -> DataFrame:
     """Plan, fetch and plan again until every needed filing has landed or a round lands nothing.
 
@@ -290,10 +291,11 @@ def fetch_until_complete(spark: SparkSession, inputs: Inputs, fetch, out: str, m
     A round that lands nothing gives up on what is still pending. The panels
     are then built and written under `out`; the result is one row per round:
     files requested, files landed, and files still pending after the round.
+    A file that comes again, as one that was empty, replaces its earlier copy.
     """
     listing, texts = inputs.raw_listing, inputs.raw_texts
     rounds = []
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         p = Pipeline(spark, Inputs(inputs.index_lines, listing, texts, inputs.data_dictionary))
         manifest = materialize(
             D.classification_fetch_plan(p.latest_abs, listing, base_url).select("url", "target_path")
@@ -304,10 +306,11 @@ def fetch_until_complete(spark: SparkSession, inputs: Inputs, fetch, out: str, m
             rounds.append((r, 0, 0, 0))
             break
         got_listing, got_texts = fetch(manifest)
-        new = materialize(got_listing.join(listing.select("path"), "path", "left_anti"))
+        new = materialize(got_listing.dropDuplicates(["path"]))
         landed = new.where(F.col("length") > 0).count()
-        listing = materialize(listing.unionByName(new))
-        texts = texts.unionByName(got_texts.join(new.select("path"), "path", "left_semi"))
+        listing = materialize(listing.join(new.select("path"), "path", "left_anti").unionByName(new))
+        texts = materialize(texts.join(new.select("path"), "path", "left_anti").unionByName(
+            got_texts.join(new.select("path"), "path", "left_semi").dropDuplicates(["path"])))
         rounds.append((r, requested, landed, requested - landed))
         if landed == 0:
             break

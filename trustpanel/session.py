@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Times in the tables are in UTC; another zone would shift hours at clock changes.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 # Largest number of rows a derived key table may have to be broadcast to the

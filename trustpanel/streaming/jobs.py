@@ -45,9 +45,10 @@ CIK_SCHEMA = T.StructType([T.StructField("cik", T.StringType())])
 
 
 def stream_of(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table folder read as a stream of its Parquet files."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(tables))
+    """A table read as a stream of its Parquet files: files named after the table in the
+    folder, or the part files of folders named after it."""
+    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{tables}/{name}*.parquet"))
 
 
 def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -125,7 +126,8 @@ def ingest_index_lines(log: BatchLog, lines: DataFrame, batch_id: int) -> DataFr
               .agg(F.min("header_line").alias("h"), F.min("separator_line").alias("s"))
               .where(F.col("h") < F.col("s")).select("source_file", "s"))
     earlier_rows = log.read("rows", ROW_SCHEMA, batch_id - 1).select("source_file", "line_no")
-    waiting = (log.read("waiting", LINE_SCHEMA, batch_id - 1).drop("batch_id")
+    # Each batch writes all lines that still wait, so only the last one's count.
+    waiting = (log.read("waiting", LINE_SCHEMA, batch_id - 1).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
                .join(earlier_rows, ["source_file", "line_no"], "left_anti"))
     candidates = materialize(lines.unionByName(waiting).join(F.broadcast(layout), "source_file", "left"))
     data = candidates.where(F.col("s").isNotNull() & (F.col("line_no") > F.col("s"))
