@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.builders import asset, filing_text, index_file, index_line, inputs
+from trustpanel.operators import assets as A
 from trustpanel.plans.pipeline import Pipeline
 
 CIK = "1000007"
@@ -105,5 +106,34 @@ def test_property_rows_follow_surviving_loans(pipeline):
     assert all((p["loanID"], p["accessionNumber"]) in loans for p in props)
     first = [p for p in props if p["loanID"] == f"{PAD}-5"][0]
     assert first["propertyName"] == "First" and first["propertyID"] == f"{PAD}-5"
-    named = [p for p in props if p["propertyName"] == "Plaza & Court"]
-    assert named == [] or named[0]["yearBuiltNumber"] == 1999
+
+
+def test_property_values_are_decoded_and_typed(pipeline):
+    named = [p for p in pipeline.typed_properties.collect() if p["propertyName"] == "Plaza & Court"]
+    assert [(p["propertyID"], p["yearBuiltNumber"]) for p in named] == [(f"{PAD}-3", 1999)]
+
+
+def parsed_block(spark, pipeline, block):
+    texts = spark.createDataFrame([("p", filing_text([], block=block))], "path string, text string")
+    return A.parse_texts(texts, pipeline.dictionary).first()
+
+
+def test_element_names_are_case_sensitive(spark, pipeline):
+    upper = asset("1").replace("assets>", "Assets>")
+    other = asset("2", numberproperties="2", extra="<Property/>")
+    got = parsed_block(spark, pipeline, f"<assetData>{upper}{other}</assetData>")
+    assert [a["assetNumber"] for a in got["assets"]] == ["2"] and got["reason"] is None
+    assert got["assets"][0]["NumberProperties"] is None and len(got["assets"][0]["property"]) == 1
+
+
+@pytest.mark.parametrize("block, reason", [
+    (f"<assetData>{asset('1', extra='<x:note>a</x:note>')}</assetData>", "malformed_xml"),
+    ("<assetData><x:assets/></assetData>", "malformed_xml"),
+    (f"<assetData>{asset('1', extra='<note x:kind=' + chr(34) + 'a' + chr(34) + '/>')}</assetData>", "malformed_xml"),
+    (f"<assetData xmlns:x='urn:x'>{asset('1', extra='<x:note>a</x:note>')}</assetData>", None),
+    (f"<assetData xmlns='urn:a'>{asset('1', extra='<!-- <y:z> --><note xml:lang=' + chr(39) + 'en:x' + chr(39) + '/>')}"
+     "</assetData>", None),
+    (f"<assetData>{asset('1', extra='<note>at 10:30</note><![CDATA[<y:z>]]>')}</assetData>", None),
+])
+def test_prefixes_must_be_declared(spark, pipeline, block, reason):
+    assert parsed_block(spark, pipeline, block)["reason"] == reason

@@ -45,9 +45,9 @@ def test_refresh_after_new_files_equals_a_full_build(spark, folder, scratch, exp
     assert rows_of_spark(loans, expected["columns"]) == expected["loan"]
     store = B.PanelStore.for_pipeline(Pipeline.from_folder(spark, folder), os.path.join(out, "trusts"))
     assert rows_of_spark(store.read("prop"), store.schemas["prop"].fieldNames()) == expected["prop"]
-    stamp = spark.read.parquet(os.path.join(out, "trusts", "manifest")).count()
+    last = store.snapshots.last()
     B.refresh_panels(spark, now, out)
-    assert spark.read.parquet(os.path.join(out, "trusts", "manifest")).count() == stamp
+    assert store.snapshots.last() == last
 
 
 def test_upsert_equals_a_full_build(spark, folder, scratch, expected):

@@ -1,6 +1,7 @@
 """Plan shape and invariants of the main jobs."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,21 @@ def test_xml_is_parsed_once_per_pipeline(spark, pipeline):
     assert plan_of(pipeline.typed_loans).count("from_xml") == 0
 
 
+def test_no_shuffle_carries_texts(spark, folder, pipeline):
+    from trustpanel.operators import assets as A
+    from trustpanel.operators import deals as D
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = pipeline.inputs.raw_texts
+        for df in (A.filing_blocks(pipeline.eligible, texts), D.classify(pipeline.latest_abs, texts)):
+            plan = df._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+            assert shuffled and not any(re.search(r"\btext#", part) for part in shuffled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_index_scan_prunes_columns_and_texts_scan_reads_what_it_needs(spark, folder):
     from trustpanel.sources.tables import read_table
     listing = read_table(spark, folder, "raw_listing").where(F.col("length") > 0).select("path")

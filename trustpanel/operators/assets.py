@@ -7,6 +7,8 @@ higher-order functions and explode, so no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
 from trustpanel.operators.dictionary import Dictionary, cast_value
-from trustpanel.session import broadcast_if_small, materialize
+from trustpanel.session import materialize
 
 CORRUPT = "_corrupt_record"
 _OPEN, _CLOSE = C.ASSET_BLOCK_OPEN, C.ASSET_BLOCK_CLOSE
@@ -75,24 +77,22 @@ def filings_of(eligible: DataFrame) -> DataFrame:
 
 
 def filing_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per eligible filing, its asset block and block status.
+    """Per eligible filing with a text row, its asset block and block status.
 
-    The eligible filings are index metadata; they are counted and broadcast when
-    small, so the texts are cut where they are read and only blocks move. A
-    filing without a text row gets status 'no_asset_block'.
+    Texts are cut where they are read, before the join with the eligible filings,
+    so a whole text is never shuffled, however many filings there are.
     """
-    filings = filings_of(eligible)
-    wanted = broadcast_if_small(filings)
-    found = spread(texts.join(wanted, texts["path"] == wanted["file_path"]), texts)
-    return cut_blocks(found, ["cik", "accession_number"])
+    cut = cut_blocks(texts, ["path"])
+    found = cut.join(filings_of(eligible).withColumnRenamed("file_path", "path"), "path").drop("path")
+    return spread(found, texts)
 
 
 def spread(df: DataFrame, source: DataFrame) -> DataFrame:
     """Spread rows over all cores when their source is read by fewer tasks than there are cores.
 
-    Parsing is CPU-bound per text. A large text table is read by many tasks
+    Parsing is CPU-bound per block. A large text table is read by many tasks
     and is left in place; a table stored in a few row groups would otherwise
-    be parsed by a few cores, so its (already narrowed) rows are redistributed.
+    be parsed by a few cores, so its blocks are redistributed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if source.rdd.getNumPartitions() < cores:
@@ -112,13 +112,37 @@ def asset_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
     return found.unionByName(missing_texts(filings_of(eligible), found))
 
 
+def with_exact_names(block: Column, d: Dictionary) -> Column:
+    """The block with elements renamed whose names equal a known name only without regard to case.
+
+    XML names are case-sensitive, but the reader matches them as the session matches columns.
+    """
+    known = "|".join(re.escape(n) for n in sorted({"assets", "property", *asset_fields(d), *property_fields(d)}))
+    return F.regexp_replace(block, rf"<(/?)(?!(?:{known})[\s/>])((?i:{known})[\s/>])", "<$1_$2")
+
+
+def has_unbound_prefix(block: Column) -> Column:
+    """Whether a tag uses a namespace prefix that the block declares nowhere.
+
+    The reader does not check namespaces. Comments and CDATA sections are skipped.
+    """
+    tags = F.regexp_extract_all(
+        block, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|(<[^<>!?][^<>]*:[^<>]*>)"), F.lit(1))
+    names = F.regexp_replace(F.array_join(tags, ""), "\"[^\"]*\"|'[^']*'", " ")
+    used = F.regexp_extract_all(names, F.lit(r"[</\s]([^\s:=<>/]+):"), F.lit(1))
+    declared = F.regexp_extract_all(names, F.lit(r"\sxmlns:([^\s:=<>/]+)"), F.lit(1))
+    return F.size(F.array_except(used, F.concat(declared, F.array(F.lit("xml"), F.lit("xmlns"))))) > 0
+
+
 def parse_blocks(blocks: DataFrame, d: Dictionary) -> DataFrame:
     """Parse each ok block with the dictionary schema; malformed XML is flagged, not raised."""
-    parsed = F.from_xml(F.col("block"), parse_schema(d),
+    parsed = F.from_xml(with_exact_names(F.col("block"), d), parse_schema(d),
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     out = blocks.select("cik", "accession_number", "status", "open_tags", "block_length",
-                        F.when(F.col("status") == "ok", parsed).alias("doc"))
-    malformed = (F.col("status") == "ok") & (F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull())
+                        F.when(F.col("status") == "ok", parsed).alias("doc"),
+                        has_unbound_prefix(F.col("block")).alias("unbound"))
+    malformed = (F.col("status") == "ok") & (
+        F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull() | F.col("unbound"))
     return out.select("cik", "accession_number", "status", "open_tags", "block_length", malformed.alias("malformed"),
                       F.when(~malformed, F.col("doc.assets")).alias("assets"))
 
@@ -253,7 +277,7 @@ class ParsedFilings:
         """Kept assets joined to their eligible rows (a filing listed twice gives two rows)."""
         rows = self.eligible.select("cik", "accession_number", "form_type", "date_filed", "prospectus_date",
                                     "trust_name", "source_file", "line_no")
-        return self.kept_assets().join(broadcast_if_small(rows), ["cik", "accession_number"]).withColumn(
+        return self.kept_assets().join(rows, ["cik", "accession_number"]).withColumn(
             "_loan_id", X.loan_id("cik", "assetNumber"))
 
     def _provenance(self) -> dict[str, Column]:

@@ -9,7 +9,6 @@ from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
 from trustpanel.operators.index import INDEX_COLUMNS
 from trustpanel.operators.ordering import last_by
-from trustpanel.session import broadcast_if_small
 
 
 def with_auto_keyword(abs_index: DataFrame, keywords=C.AUTO_KEYWORDS) -> DataFrame:
@@ -37,18 +36,8 @@ def landed_paths(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("length") > 0).select("path")
 
 
-def text_flags(texts: DataFrame, paths: DataFrame, markers=C.CMBS_MARKERS) -> DataFrame:
-    """Per wanted path: whether its text is non-empty and holds a marker tag.
-
-    The wanted paths (one per filer) are counted and broadcast when small, so
-    the texts are filtered where they are read and never shuffled.
-    """
-    wanted = broadcast_if_small(paths.select("path").distinct())
-    return marker_flags(texts.join(wanted, "path", "left_semi"), markers)
-
-
 def marker_flags(texts: DataFrame, markers=C.CMBS_MARKERS) -> DataFrame:
-    """(path, nonempty, has_marker) of every text, for runs that keep flags between batches."""
+    """(path, nonempty, has_marker) of every text, taken where it is read, so that no text is shuffled."""
     hit = None
     for m in markers:
         hit = F.col("text").contains(m) if hit is None else hit | F.col("text").contains(m)
@@ -60,7 +49,7 @@ def classify(latest: DataFrame, texts: DataFrame | None, markers=C.CMBS_MARKERS,
     """Flag each filer from its latest asset report's text: true, false, or null if unavailable."""
     keyed = latest.withColumn("path", X.raw_path("cik", "accession_number"))
     if flags is None:
-        flags = text_flags(texts, keyed, markers)
+        flags = marker_flags(texts, markers)
     ok = F.coalesce(F.col("nonempty"), F.lit(False))
     return keyed.join(flags, "path", "left").select(
         "cik", "company_name", "accession_number", ok.alias("request_ok"),

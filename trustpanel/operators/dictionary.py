@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
@@ -35,6 +36,19 @@ def spark_type(data_type: str) -> str:
     return C.DICTIONARY_TYPES.get(data_type, "string")
 
 
+_SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(),
+                "boolean": T.BooleanType(), "date": T.DateType()}
+
+
+def panel_schema(d: Dictionary, entity: str) -> T.StructType:
+    """Output schema of the loan or property panel: dictionary order, provenance as text and dates."""
+    provenance = {**dict.fromkeys((*C.PROPERTY_PROVENANCE, "assetNumber"), "string"),
+                  "prospectusDate": "date", "dateFiled": "date"}
+    return T.StructType([
+        T.StructField(v, _SPARK_TYPES[provenance.get(v) or ("string" if v in C.CODE_FIELDS else spark_type(t))])
+        for v, t in getattr(d, entity)])
+
+
 def cast_value(c: Column, data_type: str) -> Column:
     """Type a trimmed text value by its dictionary type; unknown types stay text."""
     if data_type == "float":

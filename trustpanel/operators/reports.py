@@ -9,6 +9,7 @@ from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
 from trustpanel.operators.ordering import first_following, with_position
 from trustpanel.operators.quality import BEGIN, END
+from trustpanel.session import materialize
 
 # ---------------------------------------------------------------- landed files
 
@@ -24,10 +25,11 @@ def duplicate_landed_texts(texts: DataFrame) -> DataFrame:
 
     Texts are grouped by a 256-bit digest plus their length rather than by the
     text itself, so only small keys are shuffled; a digest collision would be
-    needed to merge two different texts.
+    needed to merge two different texts. The digests are kept, so that every
+    text is read once.
     """
-    keyed = texts.where(F.length("text") > 0).select(
-        "path", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("bigint").alias("length"))
+    keyed = materialize(texts.where(F.length("text") > 0).select(
+        "path", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("bigint").alias("length")))
     groups = keyed.groupBy("digest", "length").agg(
         F.min("path").alias("group_path"), F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return keyed.join(groups, ["digest", "length"]).select("path", "group_path", "copies", "length")
@@ -162,14 +164,14 @@ def trust_period_totals(panel: DataFrame) -> DataFrame:
 
 
 def previous_rows(panel: DataFrame, columns: list[str]) -> DataFrame:
-    """Each row with the named columns of the loan's previous reported period.
+    """The named columns of each row and of the loan's previous reported period.
 
     Rows are numbered in one global (loan, period end, period start) order by
     range partitioning, and each row is joined to the row numbered just before
     it when that row has the same loan. A loan with very many rows is spread
     over several sorted partitions instead of being gathered into one task.
     """
-    rows = with_period_end(panel)
+    rows = with_period_end(panel).select("loanID", "CIK", BEGIN, *dict.fromkeys([END, *columns]))
     order = [F.col("loanID").asc(), F.col(END).asc(), F.col(BEGIN).asc_nulls_first()]
     numbered = with_position(rows, order, "_pos")
     prev = numbered.select(F.col("loanID").alias("_pl"), (F.col("_pos") + 1).alias("_pp"),

@@ -1,23 +1,23 @@
 """Multi-stage runs: the full pipeline, resumable panel builds, refreshes and upserts.
 
-Per-trust datasets live in a `PanelStore`: the loan, prop and failed datasets
-partitioned by CIK, plus a manifest with one row per (trust, dataset) giving
-the rows the trust currently holds. Replacing a trust rewrites its partitions
-with Spark's dynamic partition overwrite and rewrites its manifest rows in the
-same way; a trust that now holds no rows of a dataset is retired through the
-manifest, and readers take only manifest-listed rows. Every write is a Spark
-job whose output is committed as a whole, so a stopped run leaves either the
-old or the new partitions of a trust, never a half-written one read as complete.
+Per-trust datasets live in a `PanelStore`: the loan, prop and failed datasets,
+partitioned by version and CIK, plus a manifest that names the version of each
+dataset that each trust currently has. Replacing trusts writes their rows as a
+new version and then commits a new manifest, which switches all their datasets
+at once; a run stopped before that leaves the trusts as they were. A trust
+without rows is not in the manifest. Files of earlier runs are never changed.
 """
 
 from __future__ import annotations
 
 import copy
+import functools
 import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trustpanel.functions import constants as C
 from trustpanel.operators import deals as D
@@ -25,6 +25,7 @@ from trustpanel.operators import eligibility as E
 from trustpanel.operators import index as I
 from trustpanel.operators import quality as Q
 from trustpanel.operators import reports as R
+from trustpanel.operators.dictionary import panel_schema
 from trustpanel.operators.ordering import with_position
 from trustpanel.plans.pipeline import Pipeline
 from trustpanel.session import materialize
@@ -32,7 +33,11 @@ from trustpanel.sources import sinks as S
 from trustpanel.sources.tables import Inputs
 
 DATASETS = ("loan", "prop", "failed")
-MANIFEST_SCHEMA = "CIK string, dataset string, rows bigint"
+MANIFEST_SCHEMA = "CIK string, dataset string, version string, rows bigint"
+FINGERPRINT_SCHEMA = "cik string, n bigint, digest string"
+# Columns that `quality.panel_order` sorts by, besides the panel's own.
+LOAN_ORDER_SCHEMA = ("source_file string, line_no bigint, asset_pos int, "
+                     "_first struct<d: date, f: string, l: bigint, p: int>")
 _DOWNSTREAM = ("eligible_in_scope", "parsed", "failed", "typed_base", "typed_loans", "typed_properties",
                "superseding", "modes", "loan_panel_full", "property_panel_full", "loan_panel", "property_panel")
 
@@ -55,52 +60,96 @@ def for_trusts(p: Pipeline, trusts: DataFrame) -> Pipeline:
     return q
 
 
+def _entries(spark: SparkSession, folder: str) -> list:
+    """Paths directly in a folder; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+class Snapshots:
+    """A table kept as numbered whole versions; readers see the last committed one."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str | T.StructType):
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def last(self) -> str | None:
+        names = sorted((p.getName() for p in _entries(self.spark, self.folder)), reverse=True)
+        return next((n for n in names if _exists(self.spark, f"{self.folder}/{n}/_SUCCESS")), None)
+
+    def read(self) -> DataFrame:
+        name = self.last()
+        if name is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
+
+    def commit(self, df: DataFrame) -> None:
+        number = int((self.last() or "0").split("-")[0]) + 1
+        df.write.parquet(f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:8]}")
+
+
 class PanelStore:
-    def __init__(self, spark: SparkSession, folder: str, schemas: dict):
+    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, T.StructType]):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schemas = schemas
+        self.snapshots = Snapshots(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA)
 
     @classmethod
     def for_pipeline(cls, p: Pipeline, folder: str) -> "PanelStore":
-        return cls(p.spark, folder, {"loan": p.loan_panel.schema, "prop": p.property_panel.schema,
-                                     "failed": S.published_failed(p.failed).schema})
+        return cls(p.spark, folder, {"loan": panel_schema(p.dictionary, "loan"),
+                                     "prop": panel_schema(p.dictionary, "property"),
+                                     "failed": S.published_failed_schema()})
 
     def manifest(self) -> DataFrame:
-        path = f"{self.folder}/manifest"
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-
-    def write_trusts(self, loan: DataFrame, prop: DataFrame, failed: DataFrame, trusts: DataFrame) -> None:
-        """Replace the datasets of the given trusts (a cik column) with these rows."""
-        frames = {"loan": loan, "prop": prop, "failed": S.published_failed(failed)}
-        counts = None
-        for name, df in frames.items():
-            path = f"{self.folder}/{name}"
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("CIK").parquet(path)
-            # Counted from the new rows, not from disk: a trust left with no rows keeps
-            # its old partition on disk, and the manifest must show it as empty.
-            c = df.groupBy("CIK").agg(F.count(F.lit(1)).alias("rows")).withColumn("dataset", F.lit(name))
-            counts = c if counts is None else counts.unionByName(c)
-        keys = trusts.select(F.col("cik").alias("CIK")).distinct().select(
-            "CIK", F.explode(F.array(*[F.lit(n) for n in DATASETS])).alias("dataset"))
-        if counts is None:
-            counts = self.spark.createDataFrame([], "CIK string, rows bigint, dataset string")
-        manifest = keys.join(counts, ["CIK", "dataset"], "left").select(
-            "CIK", "dataset", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("CIK").parquet(f"{self.folder}/manifest"))
-
-    def read(self, name: str) -> DataFrame:
-        """Current rows of one dataset over all trusts (CIK stays text)."""
-        schema = self.schemas[name]
+        return self.snapshots.read()
+
+    def _stored(self, name: str) -> T.StructType:
+        order = T.StructType.fromDDL(LOAN_ORDER_SCHEMA).fields if name == "loan" else []
+        return T.StructType([*self.schemas[name].fields, *order, T.StructField("version", T.StringType())])
+
+    def _scan(self, name: str, versions: list[str]) -> DataFrame:
         path = f"{self.folder}/{name}"
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        live = self.manifest().where((F.col("dataset") == name) & (F.col("rows") > 0)).select("CIK")
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.join(live, "CIK", "left_semi").select(*schema.fieldNames())
+        return self.spark.read.schema(self._stored(name)).option("basePath", path).parquet(
+            *[f"{path}/version={v}" for v in versions])
+
+    def replace(self, trusts: DataFrame, **frames: DataFrame) -> None:
+        """Replace the given datasets of the given trusts (a cik column) with these rows.
+
+        A trust's rows are brought together before they are written, so it gets as
+        many files as its size needs; a large one is split.
+        """
+        version = uuid.uuid4().hex
+        new = []
+        for name, df in frames.items():
+            columns = self._stored(name).fieldNames()[:-1]
+            df.select(*columns).hint("rebalance", F.col("CIK")).write.partitionBy("CIK").parquet(
+                f"{self.folder}/{name}/version={version}")
+            new.append(self._scan(name, [version]).groupBy("CIK").agg(F.count(F.lit(1)).alias("rows")).select(
+                "CIK", F.lit(name).alias("dataset"), F.lit(version).alias("version"), "rows"))
+        replaced = trusts.select(F.col("cik").alias("CIK")).distinct()
+        kept = self.manifest().join(replaced.withColumn("dataset", F.explode(F.lit(list(frames)))),
+                                    ["CIK", "dataset"], "left_anti")
+        self.snapshots.commit(functools.reduce(DataFrame.unionByName, new, kept))
+
+    def read(self, name: str, ordered: bool = False) -> DataFrame:
+        """Current rows of one dataset over all trusts (CIK stays text).
+
+        `ordered` adds the columns that define the panel order of the loan rows.
+        """
+        columns = self._stored(name).fieldNames()[:-1] if ordered else self.schemas[name].fieldNames()
+        live = self.manifest().where(F.col("dataset") == name).select("CIK", "version")
+        # At most one version per run that wrote to the store.
+        versions = [r["version"] for r in live.select("version").distinct().collect()]
+        if not versions:
+            return self.spark.createDataFrame([], self._stored(name)).select(*columns)
+        return self._scan(name, versions).join(live, ["CIK", "version"], "left_semi").select(*columns)
+
+
+def panel_datasets(p: Pipeline) -> dict[str, DataFrame]:
+    """The three per-trust datasets; loan rows carry their place in the panel order."""
+    loans = p.loan_panel_full.join(Q.first_appearance(p.typed_loans), "loanID")
+    return {"loan": loans, "prop": p.property_panel, "failed": S.published_failed(p.failed)}
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -109,37 +158,36 @@ def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{S.output_root(spark)}/trustpanel/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def every_trust(p: Pipeline, store: PanelStore) -> DataFrame:
+    """Eligible trusts and those that the store holds."""
+    return p.eligible_trusts().unionByName(store.manifest().select(F.col("CIK").alias("cik"))).distinct()
+
+
 def write_panels(p: Pipeline, store: PanelStore) -> None:
     """Full build: every eligible trust, and every trust the store held before, is replaced."""
-    trusts = p.eligible_trusts().unionByName(
-        store.manifest().select(F.col("CIK").alias("cik"))).distinct()
-    store.write_trusts(p.loan_panel, p.property_panel, p.failed, trusts)
-
-
-def consolidate_store(p: Pipeline, store: PanelStore, out: str) -> DataFrame:
-    """All-trust loan (numbered in panel order), prop and failed datasets."""
-    spark = p.spark
-    loans = store.read("loan")
-    order_cols = p.loan_panel_full.select(
-        F.col("loanID").alias("_lid"), F.col(Q.BEGIN).alias("_b"), F.col(Q.END).alias("_e"),
-        "source_file", "line_no", "asset_pos")
-    rows = loans.join(order_cols, [loans["loanID"] == F.col("_lid"), loans[Q.BEGIN].eqNullSafe(F.col("_b")),
-                                   loans[Q.END].eqNullSafe(F.col("_e"))], "left").drop("_lid", "_b", "_e")
-    rows = rows.join(Q.first_appearance(p.typed_loans), "loanID", "left")
-    numbered = with_position(rows, Q.panel_order())
-    loan_cols = store.schemas["loan"].fieldNames() + ["position"]
-    numbered.select(*loan_cols).write.mode("overwrite").parquet(f"{out}/loan")
-    store.read("prop").write.mode("overwrite").parquet(f"{out}/prop")
-    store.read("failed").write.mode("overwrite").parquet(f"{out}/failed")
-    schema = numbered.select(*loan_cols).schema
-    return spark.read.schema(schema).parquet(f"{out}/loan")
+    store.replace(every_trust(p, store), **panel_datasets(p))
+
+
+def consolidate_store(store: PanelStore, out: str) -> dict[str, DataFrame]:
+    """All-trust loan (numbered in panel order), prop and failed datasets, from the per-trust ones alone.
+
+    Each is written as a new version below `out`, so readers of an earlier one are not disturbed.
+    """
+    numbered = with_position(store.read("loan", ordered=True), Q.panel_order())
+    loans = numbered.select(*store.schemas["loan"].fieldNames(), "position")
+    written = {}
+    for name, df in {"loan": loans, "prop": store.read("prop"), "failed": store.read("failed")}.items():
+        versions = Snapshots(store.spark, f"{out}/{name}", df.schema)
+        versions.commit(df)
+        written[name] = versions.read()
+    return written
 
 
 def fingerprints(p: Pipeline) -> DataFrame:
-    """Per trust, an order-independent digest of its eligible rows and their landed files."""
+    """Per trust, an order-independent digest of its eligible rows, their landed files and the dictionary."""
     files = p.inputs.raw_listing.select(F.col("path").alias("file_path"), "length", "modification_time")
     rows = p.eligible.join(files, "file_path", "left")
-    h = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("decimal(38,0)")
+    h = F.xxhash64(F.lit(repr(p.dictionary)), *[F.col(c) for c in rows.columns]).cast("decimal(38,0)")
     return rows.groupBy("cik").agg(F.count(F.lit(1)).alias("n"), F.sum(h).cast("string").alias("digest"))
 
 
@@ -178,8 +226,7 @@ def run_all_stages(spark: SparkSession, tables: str, output_dir: str | None = No
     write_panels(p, store)
     R.trust_parse_summary(p.eligible, p.failed, p.loan_panel, p.property_panel).write.mode("overwrite").parquet(
         f"{out}/trust_parse_summary")
-    consolidate_store(p, store, f"{out}/all")
-    counts += [(n, written(f"{out}/all/{n}")) for n in DATASETS]
+    counts += [(n, df.count()) for n, df in consolidate_store(store, f"{out}/all").items()]
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
@@ -200,20 +247,17 @@ def build_panels_resumable(spark: SparkSession, tables: str, output_dir: str | N
     done = set()
     if _exists(spark, progress):
         done = {r["batch"] for r in spark.read.schema("batch int").parquet(progress).collect()}
-    trusts = materialize(p.eligible_trusts().withColumn(
-        "batch", F.pmod(F.xxhash64("cik"), F.lit(batches)).cast("int")))
     finished = 0
     for b in range(batches):
         if b in done:
             continue
         if stop_after is not None and finished >= stop_after:
             raise StopRequested(f"stopped after {finished} batches")
-        scope = trusts.where(F.col("batch") == b).select("cik")
-        pb = for_trusts(p, scope)
-        store.write_trusts(pb.loan_panel, pb.property_panel, pb.failed, scope)
+        scope = every_trust(p, store).where(F.pmod(F.xxhash64("cik"), F.lit(batches)) == b)
+        store.replace(scope, **panel_datasets(for_trusts(p, scope)))
         spark.createDataFrame([(b,)], "batch int").write.mode("append").parquet(progress)
         finished += 1
-    return consolidate_store(p, store, f"{out}/all")
+    return consolidate_store(store, f"{out}/all")["loan"]
 
 
 def resume_after_stop(spark: SparkSession, tables: str, output_dir: str | None = None,
@@ -227,12 +271,12 @@ def build_with_state(p: Pipeline, out: str) -> DataFrame:
     """Full build that also records per-trust fingerprints for later refreshes."""
     store = PanelStore.for_pipeline(p, f"{out}/trusts")
     write_panels(p, store)
-    fingerprints(p).write.mode("overwrite").parquet(f"{out}/state/fingerprints")
+    Snapshots(p.spark, f"{out}/fingerprints", FINGERPRINT_SCHEMA).commit(fingerprints(p))
     return store.read("loan")
 
 
 def refresh_panels(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
-    """Rebuild only the trusts whose eligible filings, landed files or gates changed.
+    """Rebuild only the trusts whose eligible filings, landed files, gates or dictionary changed.
 
     A trust is affected when its fingerprint (over its eligible rows and their
     files) differs from the one recorded by the previous run, or when it
@@ -241,18 +285,14 @@ def refresh_panels(spark: SparkSession, inputs: Inputs, out: str) -> DataFrame:
     """
     p = Pipeline(spark, inputs)
     store = PanelStore.for_pipeline(p, f"{out}/trusts")
-    state = f"{out}/state/fingerprints"
+    state = Snapshots(spark, f"{out}/fingerprints", FINGERPRINT_SCHEMA)
     new_fp = materialize(fingerprints(p))
-    if _exists(spark, state):
-        old_fp = materialize(spark.read.schema("cik string, n bigint, digest string").parquet(state))
-    else:
-        old_fp = spark.createDataFrame([], "cik string, n bigint, digest string")
-    both = new_fp.alias("n").join(old_fp.alias("o"), "cik", "full")
+    both = new_fp.alias("n").join(state.read().alias("o"), "cik", "full")
     affected = materialize(both.where(~F.col("n.digest").eqNullSafe(F.col("o.digest"))).select("cik").unionByName(
         store.manifest().select(F.col("CIK").alias("cik")).join(new_fp, "cik", "left_anti")).distinct())
-    pa = for_trusts(p, affected)
-    store.write_trusts(pa.loan_panel, pa.property_panel, pa.failed, affected)
-    new_fp.write.mode("overwrite").parquet(state)
+    if not affected.isEmpty():
+        store.replace(affected, **panel_datasets(for_trusts(p, affected)))
+        state.commit(new_fp)
     return store.read("loan")
 
 

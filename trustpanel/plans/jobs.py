@@ -270,9 +270,15 @@ def asset_records(spark: SparkSession, tables: str) -> DataFrame:
     return Pipeline.from_folder(spark, tables).parsed.asset_records()
 
 
-def failed_filings(spark: SparkSession, tables: str) -> DataFrame:
-    """Eligible filings whose asset data cannot be used, with the first reason; they add no rows."""
-    return Pipeline.from_folder(spark, tables).failed
+def failed_filings(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Eligible filings whose asset data cannot be used, with the first reason; they add no rows.
+
+    They are also written per trust, in place of each trust's earlier log.
+    """
+    p = Pipeline.from_folder(spark, tables)
+    store = B.PanelStore.for_pipeline(p, f"{_out(spark, output_dir, 'failed')}/trusts")
+    store.replace(B.every_trust(p, store), failed=S.published_failed(p.failed))
+    return p.failed
 
 
 def typed_loan_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -361,7 +367,7 @@ def trust_parse_summary(spark: SparkSession, tables: str) -> DataFrame:
 def consolidate_panels(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Build the per-trust datasets, then combine them into all-trust datasets in panel order."""
     p, out = build_panels(spark, tables, output_dir)
-    return B.consolidate_store(p, B.PanelStore.for_pipeline(p, f"{out}/trusts"), f"{out}/all")
+    return B.consolidate_store(B.PanelStore.for_pipeline(p, f"{out}/trusts"), f"{out}/all")["loan"]
 
 
 def run_all_stages(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ class Pipeline:
 
     @cached_property
     def classification(self) -> DataFrame:
-        return D.classify(self.latest_abs, self.inputs.raw_texts, self.markers, self.text_flags)
+        # A stage boundary: one small row per filer, so the texts are scanned once for all its uses.
+        return materialize(D.classify(self.latest_abs, self.inputs.raw_texts, self.markers, self.text_flags))
 
     @cached_property
     def cmbs_index(self) -> DataFrame:

@@ -7,7 +7,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are written for. Adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and turns joins into broadcasts
@@ -23,10 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Largest number of rows a derived key table may have to be broadcast to the
-# executors; beyond it joins shuffle both sides on the key.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def build_session(master: str | None = None, app: str = "trustpanel",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -92,10 +87,3 @@ def materialize(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join
-    to the planner and adaptive execution."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

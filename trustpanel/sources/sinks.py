@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trustpanel.operators.index import PUBLISHED_HEADERS
 
@@ -17,6 +18,10 @@ FAILED_HEADERS = {
     "downloaded": "Downloaded", "prospectus_date": "prospectusDate", "reason": "Reason Failed",
 }
 
+FAILED_SCHEMA = (
+    "form_type string, company_name string, cik string, date_filed date, file_name string, accession_number string, "
+    "file_path string, downloaded boolean, prospectus_date date, reason string, source_file string, line_no bigint")
+
 
 def output_root(spark: SparkSession) -> str:
     """Default output folder: the shared checkpoint folder, else the warehouse folder."""
@@ -46,3 +51,10 @@ def published_failed(failed: DataFrame) -> DataFrame:
     """Failed filings with the published headers and the filer id as partition key."""
     cols = [F.col(c).alias(h) for c, h in FAILED_HEADERS.items() if c != "cik"]
     return failed.select(F.col("cik").alias("CIK"), *cols, "source_file", "line_no")
+
+
+def published_failed_schema() -> T.StructType:
+    types = {f.name: f.dataType for f in T.StructType.fromDDL(FAILED_SCHEMA)}
+    published = [T.StructField(h, types[c]) for c, h in FAILED_HEADERS.items() if c != "cik"]
+    return T.StructType([T.StructField("CIK", T.StringType()), *published,
+                         T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())])

@@ -21,7 +21,7 @@ from trustpanel.operators import assets as A
 from trustpanel.operators import deals as D
 from trustpanel.operators import fetchlog as FL
 from trustpanel.operators import index as I
-from trustpanel.operators.dictionary import Dictionary, spark_type
+from trustpanel.operators.dictionary import Dictionary, panel_schema
 from trustpanel.plans import build as B
 from trustpanel.plans.pipeline import Pipeline
 from trustpanel.session import materialize
@@ -230,21 +230,6 @@ def _panel_stream(spark: SparkSession, tables: str, output_dir: str | None, job:
     return log, dictionary
 
 
-_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(),
-          "boolean": T.BooleanType(), "date": T.DateType()}
-
-
-def loan_schema(dictionary: Dictionary) -> T.StructType:
-    """Output schema of the loan panel: dictionary order, provenance as text and dates."""
-    provenance = {"CIK": "string", "trustName": "string", "prospectusDate": "date", "formType": "string",
-                  "dateFiled": "date", "accessionNumber": "string", "loanID": "string", "assetNumber": "string"}
-    fields = []
-    for v, t in dictionary.loan:
-        kind = provenance.get(v) or ("string" if v in C.CODE_FIELDS else spark_type(t))
-        fields.append(T.StructField(v, _TYPES[kind]))
-    return T.StructType(fields)
-
-
 def _current(log: BatchLog, name: str, schema: T.StructType) -> DataFrame:
     """Rows of each trust from the last batch that rebuilt it."""
     ver = log.read("touched", CIK_SCHEMA)
@@ -269,4 +254,4 @@ def stream_failed_filings(spark: SparkSession, tables: str, output_dir: str | No
 def stream_loan_panel(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """The loan panel maintained as texts land; failed filings are emitted by the same batches."""
     log, dictionary = _panel_stream(spark, tables, output_dir, "panel-stream")
-    return _current(log, "loan", loan_schema(dictionary))
+    return _current(log, "loan", panel_schema(dictionary, "loan"))
