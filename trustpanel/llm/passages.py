@@ -64,10 +64,12 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 def ties(found: DataFrame) -> DataFrame:
     """Places of common seeds in a document and in the first document that has them."""
-    first = found.groupBy("seed").agg(
+    # A written table leaves plain shuffles on both sides of the join, which Spark splits
+    # where one seed has a large share of the rows.
+    first = materialize(found.groupBy("seed").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-        F.min_by("place", F.when(F.col("place") >= 0, F.col("doc_id"))).alias("source_place")).where("source < last")
-    return found.join(first.drop("last"), "seed").where("doc_id > source") \
+        F.min_by("place", F.when(F.col("place") >= 0, F.col("doc_id"))).alias("source_place")).where("source < last").drop("last"))
+    return found.join(first, "seed").where("doc_id > source") \
         .select("doc_id", "source", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("place"), "source_place")
 
 
