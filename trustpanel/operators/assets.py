@@ -134,17 +134,20 @@ def has_unbound_prefix(block: Column) -> Column:
     return F.size(F.array_except(used, F.concat(declared, F.array(F.lit("xml"), F.lit("xmlns"))))) > 0
 
 
-def parse_blocks(blocks: DataFrame, d: Dictionary) -> DataFrame:
-    """Parse each ok block with the dictionary schema; malformed XML is flagged, not raised."""
+def parse_blocks(blocks: DataFrame, d: Dictionary, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each ok block with the dictionary schema; malformed XML is flagged, not raised.
+
+    `keep` names further columns of `blocks` to hand on.
+    """
     parsed = F.from_xml(with_exact_names(F.col("block"), d), parse_schema(d),
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = blocks.select("cik", "accession_number", "status", "open_tags", "block_length",
+    out = blocks.select("cik", "accession_number", "status", "open_tags", "block_length", *keep,
                         F.when(F.col("status") == "ok", parsed).alias("doc"),
                         has_unbound_prefix(F.col("block")).alias("unbound"))
     malformed = (F.col("status") == "ok") & (
         F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull() | F.col("unbound"))
-    return out.select("cik", "accession_number", "status", "open_tags", "block_length", malformed.alias("malformed"),
-                      F.when(~malformed, F.col("doc.assets")).alias("assets"))
+    return out.select("cik", "accession_number", "status", "open_tags", "block_length", *keep,
+                      malformed.alias("malformed"), F.when(~malformed, F.col("doc.assets")).alias("assets"))
 
 
 # ---------------------------------------------------------------- per-asset tests
@@ -157,6 +160,11 @@ def _nonblank(c: Column) -> Column:
     return c.isNotNull() & (F.trim(c) != "")
 
 
+def source_text(c: Column) -> Column:
+    """The trimmed text that a value is typed from; null if there is none."""
+    return F.when(_nonblank(c), F.trim(c))
+
+
 def is_loan(a: Column) -> Column:
     loan_field = None
     for f in C.LOAN_FIELDS:
@@ -225,6 +233,26 @@ def parse_texts(texts: DataFrame, d: Dictionary) -> DataFrame:
     return parsed.withColumnRenamed("cik", "path").drop("accession_number")
 
 
+def element_counts(blocks: DataFrame, d: Dictionary) -> DataFrame:
+    """(name, assets): how many kept assets of usable filings have a child element of each name.
+
+    The names are read beside the dictionary's fields where the block is, so the texts
+    are scanned once and only counts are shuffled. Prefixes are left out of the names.
+    """
+    children = F.from_xml(with_exact_names(F.col("block"), d), "assets array<map<string,string>>",
+                          {"mode": "PERMISSIVE", "excludeAttribute": "true"})
+    parsed = parse_blocks(blocks.withColumn("children", children["assets"]), d, ("children",))
+    # A filter on the reason would be moved below the parse and repeat it.
+    usable = F.when(failure_reason(d).isNull(), F.arrays_zip("assets", "children"))
+    both = parsed.select(F.explode(usable).alias("both"))
+    kept = both.where(is_kept(F.col("both.assets")))
+    # Names that `with_exact_names` has marked get their own spelling back.
+    known = "|".join(re.escape(n) for n in sorted({*asset_fields(d), *property_fields(d), "assets", "property"}))
+    own = lambda n: F.regexp_replace(F.regexp_replace(n, "^[^:]*:", ""), f"^_(?!(?:{known})$)(?=(?i:{known})$)", "")
+    names = kept.select(F.explode(F.array_distinct(F.transform(F.map_keys("both.children"), own))).alias("name"))
+    return names.where(F.col("name") != "property").groupBy("name").agg(F.count(F.lit(1)).alias("assets"))
+
+
 class ParsedFilings:
     """Parsed asset data of the eligible filings, computed once and shared.
 
@@ -299,7 +327,7 @@ class ParsedFilings:
             elif v in C.CODE_FIELDS:
                 c = X.join_codes(a[v])
             else:
-                c = cast_value(F.when(_nonblank(a[v]), F.trim(a[v])), t)
+                c = cast_value(source_text(a[v]), t)
             cols.append(c.alias(v))
         return base.select(*cols, "source_file", "line_no", "asset_pos",
                            F.col("_loan_id").alias("_key_loan"), F.col("accession_number").alias("_key_acc"))
@@ -310,7 +338,7 @@ class ParsedFilings:
         prov = {**self._provenance(), "propertyID": F.col("_loan_id")}
         cols = []
         for v, t in self.dictionary.property:
-            c = prov[v] if v in prov else cast_value(F.when(_nonblank(p[v]), F.trim(p[v])), t)
+            c = prov[v] if v in prov else cast_value(source_text(p[v]), t)
             cols.append(c.alias(v))
         return base.select(*cols, "source_file", "line_no", "asset_pos",
                            F.col("_loan_id").alias("_key_loan"), F.col("accession_number").alias("_key_acc"))

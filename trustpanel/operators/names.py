@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline as MLPipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def classify_names(examples: DataFrame) -> DataFrame:
                                F.lit(share >= 0.5).alias("predicted_cmbs"))
     model = name_model().fit(train)
     scored = model.transform(examples)
-    p = F.get(F.expr("vector_to_array(probability)"), 1)
+    p = F.get(vector_to_array("probability"), 1)
     return scored.select("cik", "company_name", "label", "split", p.alias("probability"),
                          (F.col("prediction") == 1.0).alias("predicted_cmbs"))
 

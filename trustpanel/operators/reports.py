@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
+from trustpanel.operators.assets import source_text
+from trustpanel.operators.dictionary import Dictionary, cast_value
 from trustpanel.operators.ordering import first_following, with_position
 from trustpanel.operators.quality import BEGIN, END
 from trustpanel.session import materialize
@@ -74,23 +76,9 @@ def multi_property_exclusions(records: DataFrame, failed: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("assets"), F.countDistinct("accession_number").alias("filings"))
 
 
-def element_names(blocks: DataFrame, kept_keys: DataFrame) -> DataFrame:
-    """Direct child element names of each kept asset, read with a name-to-text map schema."""
-    parsed = blocks.where(F.col("status") == "ok").select(
-        "cik", "accession_number",
-        F.from_xml("block", "assets array<map<string,string>>", {"mode": "PERMISSIVE"}).alias("doc"))
-    exploded = parsed.select("cik", "accession_number", F.posexplode("doc.assets").alias("asset_pos", "m"))
-    kept = exploded.join(kept_keys, ["cik", "accession_number", "asset_pos"], "left_semi")
-    names = kept.select("cik", "accession_number", "asset_pos",
-                        F.explode(F.map_keys("m")).alias("raw_name"))
-    return names.select("cik", "accession_number", "asset_pos",
-                        F.regexp_replace("raw_name", r"^[^:]*:", "").alias("name")).where(
-        F.col("name") != "property").distinct()
-
-
-def dictionary_coverage(names: DataFrame, loan_variables: list[str]) -> DataFrame:
-    spark = names.sparkSession
-    found = names.groupBy("name").agg(F.countDistinct("cik", "accession_number", "asset_pos").alias("assets"))
+def dictionary_coverage(found: DataFrame, loan_variables: list[str]) -> DataFrame:
+    """Element names counted in kept assets (name, assets) against the dictionary's loan variables."""
+    spark = found.sparkSession
     dict_df = spark.createDataFrame([(v,) for v in loan_variables], "name string").withColumn(
         "in_dictionary", F.lit(True))
     both = found.join(dict_df, "name", "full")
@@ -103,35 +91,25 @@ def dictionary_coverage(names: DataFrame, loan_variables: list[str]) -> DataFram
     return both.select("name", assets.alias("assets"), in_dict.alias("in_dictionary"), status.alias("status"))
 
 
-def cast_nulls(typed_loans: DataFrame, typed_props: DataFrame, base: DataFrame, dictionary) -> DataFrame:
-    """Per typed variable, values present in the XML that typing turned into null."""
-    from trustpanel.operators.assets import _nonblank
-    parts = []
-    a = F.col("asset")
-    p = F.get(a["property"], 0)
-    ident = ["source_file", "line_no", "asset_pos"]
-    for entity, typed, src in (("loan", typed_loans, a), ("property", typed_props, p)):
-        provenance = C.LOAN_PROVENANCE if entity == "loan" else C.PROPERTY_PROVENANCE
-        skip = set(provenance) | {"assetNumber"}
-        vars_ = [(v, t) for v, t in getattr(dictionary, entity)
-                 if t in ("datetime", "boolean", "float", "int") and v not in skip]
-        if not vars_:
-            continue
-        raw = base.select(*ident, *[_nonblank(src[v]).alias(f"_present_{v}") for v, _ in vars_])
-        joined = raw.join(typed.select(*ident, *[v for v, _ in vars_]), ident)
-        aggs = []
-        for v, _ in vars_:
-            aggs += [F.count_if(F.col(f"_present_{v}")).alias(f"p_{v}"),
-                     F.count_if(F.col(f"_present_{v}") & F.col(v).isNull()).alias(f"n_{v}")]
-        totals = joined.agg(*aggs)
-        stack = F.explode(F.array(*[F.struct(F.lit(entity).alias("entity"), F.lit(v).alias("variable"),
-                                             F.lit(t).alias("data_type"), F.col(f"p_{v}").alias("present"),
-                                             F.col(f"n_{v}").alias("nulled")) for v, t in vars_]))
-        parts.append(totals.select(stack.alias("s")).select("s.*"))
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out.where(F.col("present") > 0)
+def cast_nulls(base: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per typed variable, values present in the XML that typing turned into null.
+
+    `base` has a row with the parsed asset for each typed row. Source and typed value are
+    compared in the row itself, and one row of counts is all that is shuffled.
+    """
+    sources = {"loan": F.col("asset"), "property": F.get(F.col("asset")["property"], 0)}
+    provenance = {*C.LOAN_PROVENANCE, *C.PROPERTY_PROVENANCE, "assetNumber"}
+    typed = [(entity, v, t) for entity in sources for v, t in getattr(dictionary, entity)
+             if t in ("datetime", "boolean", "float", "int") and v not in provenance and v not in C.CODE_FIELDS]
+    counts = []
+    for i, (entity, v, t) in enumerate(typed):
+        text = source_text(sources[entity][v])
+        counts += [F.count(text).alias(f"present_{i}"),
+                   F.count_if(text.isNotNull() & cast_value(text, t).isNull()).alias(f"nulled_{i}")]
+    rows = F.array(*[F.struct(F.lit(entity).alias("entity"), F.lit(v).alias("variable"), F.lit(t).alias("data_type"),
+                              F.col(f"present_{i}").alias("present"), F.col(f"nulled_{i}").alias("nulled"))
+                     for i, (entity, v, t) in enumerate(typed)])
+    return base.agg(*counts).select(F.inline(rows)).where(F.col("present") > 0)
 
 
 # ---------------------------------------------------------------- panels

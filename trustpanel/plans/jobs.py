@@ -300,16 +300,14 @@ def multi_property_exclusions(spark: SparkSession, tables: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Element names of kept assets against the dictionary's loan variables: mapped, dropped, never seen."""
     p = Pipeline.from_folder(spark, tables)
-    kept = p.parsed.kept_assets().select("cik", "accession_number", "asset_pos")
     blocks = A.filing_blocks(p.eligible, p.inputs.raw_texts)
-    names = R.element_names(blocks, kept)
-    return R.dictionary_coverage(names, p.dictionary.names("loan"))
+    return R.dictionary_coverage(A.element_counts(blocks, p.dictionary), p.dictionary.names("loan"))
 
 
 def cast_nulls_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per typed variable, values present in the XML that typing turned into nulls."""
     p = Pipeline.from_folder(spark, tables)
-    return R.cast_nulls(p.typed_loans, p.typed_properties, p.typed_base, p.dictionary)
+    return R.cast_nulls(p.parsed.typed_base(), p.dictionary)
 
 
 def dictionary_schema(spark: SparkSession, tables: str) -> DataFrame:
