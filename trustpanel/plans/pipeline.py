@@ -27,9 +27,10 @@ class Pipeline:
     def __init__(self, spark: SparkSession, inputs: Inputs, keywords=C.AUTO_KEYWORDS,
                  markers=C.CMBS_MARKERS, base_url: str = C.DEFAULT_BASE_URL,
                  text_flags: DataFrame | None = None, parsed_paths: DataFrame | None = None,
-                 trusts: DataFrame | None = None):
+                 trusts: DataFrame | None = None, index_rows: DataFrame | None = None):
         """`text_flags` and `parsed_paths` replace reading texts with results kept by
-        earlier runs; `trusts` (a cik column) limits the parse and panels to those trusts."""
+        earlier runs, `index_rows` reading the index lines; `trusts` (a cik column) limits
+        the parse and panels to those trusts."""
         self.spark = spark
         self.inputs = inputs
         self.text_flags = text_flags
@@ -38,6 +39,8 @@ class Pipeline:
         self.keywords = keywords
         self.markers = markers
         self.base_url = base_url
+        if index_rows is not None:
+            self.index_rows = index_rows
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Pipeline":

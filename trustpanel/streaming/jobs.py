@@ -9,6 +9,7 @@ job's current result.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,19 +190,19 @@ def stream_classification(spark: SparkSession, tables: str, output_dir: str | No
 # ---------------------------------------------------------------- parsed filings and panels
 
 
-def _panel_batch(log: BatchLog, texts: DataFrame, batch_id: int, lines: DataFrame, dictionary_table: DataFrame,
-                 dictionary: Dictionary) -> None:
+def _panel_batch(log: BatchLog, texts: DataFrame, batch_id: int, index: Pipeline) -> None:
     """Parse the texts that landed in this batch, then rebuild the trusts whose inputs changed."""
     spark = texts.sparkSession
     texts = materialize(texts)
-    log.write("parsed", A.parse_texts(texts, dictionary), batch_id)
+    log.write("parsed", A.parse_texts(texts, index.dictionary), batch_id)
     log.write("flags", D.marker_flags(texts), batch_id)
     log.write("landed", texts.select("path", F.octet_length("text").cast("bigint").alias("length"),
                                      F.lit(None).cast("timestamp_ntz").alias("modification_time")), batch_id)
     parsed_schema = spark.read.parquet(f"{log.folder}/parsed/batch_id={batch_id}").schema
     landed = log.read("landed", T.StructType.fromDDL(SCHEMAS["raw_listing"]), batch_id).drop("batch_id")
-    inputs = Inputs(index_lines=lines, raw_listing=landed, raw_texts=None, data_dictionary=dictionary_table)
-    p = Pipeline(spark, inputs, text_flags=log.read("flags", FLAG_SCHEMA, batch_id).drop("batch_id"),
+    inputs = dataclasses.replace(index.inputs, raw_listing=landed)
+    p = Pipeline(spark, inputs, index_rows=index.index_rows,
+                 text_flags=log.read("flags", FLAG_SCHEMA, batch_id).drop("batch_id"),
                  parsed_paths=log.read("parsed", parsed_schema, batch_id).drop("batch_id"))
     fp = materialize(B.fingerprints(p))
     fp_schema = T.StructType([T.StructField("cik", T.StringType()), T.StructField("n", T.LongType()),
@@ -221,13 +222,12 @@ def _panel_batch(log: BatchLog, texts: DataFrame, batch_id: int, lines: DataFram
 def _panel_stream(spark: SparkSession, tables: str, output_dir: str | None, job: str) -> tuple[BatchLog, Dictionary]:
     out = _folder(spark, output_dir, job)
     log = BatchLog(spark, f"{out}/state")
-    lines = read_table(spark, tables, "index_lines")
-    table = read_table(spark, tables, "data_dictionary")
-    dictionary = Dictionary.from_table(table)
+    # The index rows are parsed once, by the first batch, and serve all of them.
+    index = Pipeline(spark, Inputs(read_table(spark, tables, "index_lines"), None, None,
+                                   read_table(spark, tables, "data_dictionary")))
     texts = stream_of(spark, tables, "raw_texts")
-    _run(texts.writeStream.foreachBatch(lambda df, bid: _panel_batch(log, df, bid, lines, table, dictionary)),
-         f"{out}/checkpoint")
-    return log, dictionary
+    _run(texts.writeStream.foreachBatch(lambda df, bid: _panel_batch(log, df, bid, index)), f"{out}/checkpoint")
+    return log, index.dictionary
 
 
 def _current(log: BatchLog, name: str, schema: T.StructType) -> DataFrame:
