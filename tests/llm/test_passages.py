@@ -35,6 +35,14 @@ def test_edited_passage_is_found_and_short_one_is_not(spark):
     assert [(r["doc_id"], r["start_word"], r["end_word"], r["source_doc_id"], r["n_equal"]) for r in got] == [(2, 0, 78, 1, 77)]
 
 
+def test_passage_with_a_long_insertion_is_one(spark):
+    passage = [f"p{i}" for i in range(98)]
+    longer = passage[:49] + [f"new{i}" for i in range(6)] + passage[49:]
+    rows = [(1, " ".join([f"a{i}" for i in range(60)] + passage)), (2, " ".join(longer + [f"b{i}" for i in range(60)]))]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(2, 0, 104, 1, 60, 158, 98)]
+
+
 def test_cutting_keeps_columns_and_other_words(docs):
     found = shared_passages(docs)
     spans = {}

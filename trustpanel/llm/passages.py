@@ -7,7 +7,8 @@
 3. The ties of two documents are chained: the best ordered run under a cost for gaps,
    found with a Fenwick tree of running maxima.
 4. The words around each chain are aligned in both texts, allowing small edits, which
-   gives the passage's exact ends.
+   gives the passage's exact ends. Stretches that a longer edit parts are joined while
+   enough of the whole agrees.
 """
 
 from __future__ import annotations
@@ -194,6 +195,27 @@ def align(a: np.ndarray, b: np.ndarray, places: list[int], source_places: list[i
     return out
 
 
+def join_stretches(stretches: list[tuple[int, int, int, int, int]], min_words: int) -> list[tuple[int, int, int, int, int]]:
+    """The passages that the stretches of one chain form, the gaps between them included:
+    from each stretch on the longest one that has `min_words` words and enough equal ones."""
+    if not stretches:
+        return []
+    start, end, source_start, source_end, equal = np.array(stretches).T
+    # Words of the source that two neighbours both use count once.
+    twice = np.r_[0, np.maximum(source_end[:-1] - source_start[1:], 0)]
+    total, out, i = np.cumsum(equal - twice), [], 0
+    while i < len(stretches):
+        same = total[i:] - total[i] + equal[i]
+        length = end[i:] - start[i]
+        fits = np.flatnonzero((length >= min_words) & (same >= MIN_SHARE * np.maximum(length, source_end[i:] - source_start[i])))
+        if len(fits):
+            j = i + int(fits[-1])
+            out.append((int(start[i]), int(end[j]), int(source_start[i]), int(source_end[j]), int(same[j - i])))
+            i = j
+        i += 1
+    return out
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least `min_words` words that a document shares with an earlier one.
 
@@ -217,8 +239,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for r in batch.to_pylist():
                 a, b, low, source_low = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["source_words"], np.uint32), r["low"], r["source_low"]
                 rows += [(r["doc_id"], low + s, low + e, r["source"], source_low + t, source_low + f, equal)
-                         for s, e, t, f, equal in align(a, b, [p - low for p in r["places"]], [q - source_low for q in r["source_places"]])
-                         if e - s >= min_words and equal >= MIN_SHARE * max(e - s, f - t)]
+                         for s, e, t, f, equal in join_stretches(
+                             align(a, b, [p - low for p in r["places"]], [q - source_low for q in r["source_places"]]), min_words)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
