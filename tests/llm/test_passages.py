@@ -43,6 +43,14 @@ def test_passage_with_a_long_insertion_is_one(spark):
     assert [tuple(r) for r in got] == [(2, 0, 104, 1, 60, 158, 98)]
 
 
+def test_copy_is_found_although_an_earlier_text_holds_its_parts(spark):
+    passage = [f"p{i}" for i in range(50)]
+    parts = passage[:30] + [f"a{i}" for i in range(60)] + passage[20:]
+    rows = [(1, " ".join(parts)), (2, " ".join([f"b{i}" for i in range(60)] + passage)), (3, " ".join(passage + [f"c{i}" for i in range(60)]))]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(3, 0, 50, 2, 60, 110, 50)]
+
+
 def test_cutting_keeps_columns_and_other_words(docs):
     found = shared_passages(docs)
     spans = {}

@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
+def remainders(ids: DataFrame, column: str = "doc_id") -> np.ndarray:
+    """The filter's bits for the numbers in a column."""
+    place = F.pmod(F.col(column), F.lit(BITS)) + 1
+    found = ids.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    table = np.zeros(BITS // 8, np.uint8)
+    for row in found:
+        part = np.frombuffer(row["bits"], np.uint8)
+        table[(row["bucket"] - 1) * len(part):row["bucket"] * len(part)] = part
+    return table
+
+
+def may_occur(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit number may be among those that `remainders` was given."""
+    place = values & (BITS - 1)
+    return table[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
 def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id may occur in `ids`, a table with doc_id.
 
@@ -20,17 +38,10 @@ def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     that occurs, so the join that follows still decides; when ids fill the filter, it
     lets everything pass.
     """
-    place = F.pmod(F.col("doc_id"), F.lit(BITS)) + 1
-    found = ids.where("doc_id is not null").groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    table = np.zeros(BITS // 8, np.uint8)
-    for row in found:
-        part = np.frombuffer(row["bits"], np.uint8)
-        table[(row["bucket"] - 1) * len(part):row["bucket"] * len(part)] = part
+    table = remainders(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False) & (BITS - 1)
-            yield batch.filter(pa.array(table[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
+            yield batch.filter(pa.array(may_occur(table, batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False))))
 
     return docs.mapInArrow(run, docs.schema)

@@ -9,6 +9,10 @@
 4. The words around each chain are aligned in both texts, allowing small edits, which
    gives the passage's exact ends. Stretches that a longer edit parts are joined while
    enough of the whole agrees.
+5. The first document with a seed may hold only parts of a passage that two later ones
+   share whole. Where a document's seeds all stand in earlier ones but no passage was
+   found, whole runs of words are looked up instead, and tie it to the first document
+   that has the run.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from pyspark.sql import functions as F
 
 from trustpanel.session import materialize
 
-from .id_filter import likely_rows
-from .words import LOWER, Words, chunks, whole_groups
+from .id_filter import likely_rows, may_occur, remainders
+from .words import LOWER, Words, chunks, running, whole_groups
 
 MIN_WORDS = 50
 SEED_WORDS, WINDOW = 8, 16
@@ -216,18 +220,76 @@ def join_stretches(stretches: list[tuple[int, int, int, int, int]], min_words: i
     return out
 
 
-def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of at least `min_words` words that a document shares with an earlier one.
+def open_runs(tied: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Where runs of `min_words` words may start that earlier documents hold although no
+    found passage covers them: doc_id, starts."""
+    # Every WINDOW k-mers hold a seed, so all windows in such a run hold a tied one.
+    windows = max(min_words - SEED_WORDS - WINDOW + 2, 1)
 
-    One row per passage: its words in the document (end exclusive, counted from 0), the
-    earlier document, where the passage stands there, and how many words are equal, at
-    least 80 percent. Words are compared without regard to the case of A to Z. The
-    document with the smallest id that holds a passage is its source and has no row for
-    it. Null and short texts share nothing; rows that repeat a doc_id count as one
-    document. Only doc_id and text are read.
-    """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    found = materialize(chains(ties(seeds(docs))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = [], []
+            for doc, places, cuts in zip(*(batch[c].to_pylist() for c in ("doc_id", "places", "cuts"))):
+                places = np.unique(places)
+                every = np.arange(places[-1] + 1)
+                empty = running(places[np.searchsorted(places, every)] - every >= WINDOW)
+                at = np.flatnonzero(empty[windows:] == empty[:-windows]) if len(every) >= windows else every[:0]
+                bare = np.ones(len(every) + min_words, bool)
+                for cut in cuts or []:
+                    bare[cut["start_word"]:cut["end_word"]] = False
+                bare = running(bare)
+                at = at[bare[at + min_words] > bare[at]]
+                if len(at):
+                    ids.append(doc)
+                    starts.append(at)
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], ["doc_id", "starts"])
+
+    places = tied.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("cuts"))
+    return places.join(cuts, "doc_id", "left").mapInArrow(run, "doc_id long, starts array<int>")
+
+
+def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
+    """Ties, as from `ties`, of the runs at the given starts to the first document that
+    has the same run."""
+    schema = "run long, doc_id long, place int"
+
+    def rows(part: pa.RecordBatch, w: Words, first: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        text = w.text[first]
+        return pa.RecordBatch.from_pydict({"run": pa.array(value.view(np.int64)), "doc_id": part["doc_id"].take(pa.array(text)),
+                                           "place": pa.array((first - w.first[text]).astype(np.int32))})
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                w = Words(part["text"], LOWER)
+                first, value = w.grams(min_words)
+                wanted = np.zeros(len(w.hash) + 1, bool)
+                for a, b, starts in zip(w.first[:-1], w.first[1:], part["starts"].to_pylist()):
+                    at = a + np.array(starts, np.int64)
+                    wanted[at[at < b]] = True
+                yield rows(part, w, first[wanted[first]], value[wanted[first]])
+
+    runs = materialize(likely_rows(docs, opened).join(opened, "doc_id").select("doc_id", "text", "starts").mapInArrow(asked, schema))
+    table = remainders(runs, "run")
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                w = Words(part["text"], LOWER)
+                first, value = w.grams(min_words)
+                maybe = may_occur(table, value.view(np.int64))
+                yield rows(part, w, first[maybe], value[maybe])
+
+    source = materialize(docs.where("doc_id is not null").mapInArrow(held, schema).groupBy("run").agg(
+        F.min(F.struct("doc_id", "place")).alias("first")).selectExpr("run", "first.doc_id source", "first.place source_place"))
+    return runs.join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place")
+
+
+def passages_along(docs: DataFrame, tied: DataFrame, min_words: int) -> DataFrame:
+    """The passages around the chains of the given ties."""
+    found = materialize(chains(tied))
     wanted = found.select("doc_id", "low", "high").union(found.select("source", "source_low", "source_high")).distinct()
     words = materialize(word_ranges(docs, wanted))
     pairs = found.join(words, ["doc_id", "low", "high"]).join(
@@ -249,6 +311,25 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return pairs.mapInArrow(run, PASSAGES).distinct()
 
 
+def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages of at least `min_words` words that a document shares with an earlier one.
+
+    One row per passage: its words in the document (end exclusive, counted from 0), the
+    earlier document, where the passage stands there, and how many words are equal, at
+    least 80 percent. Words are compared without regard to the case of A to Z. The
+    document with the smallest id that holds a passage is its source and has no row for
+    it. Null and short texts share nothing; rows that repeat a doc_id count as one
+    document. Only doc_id and text are read.
+    """
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
+    tied = materialize(ties(seeds(docs)))
+    found = materialize(passages_along(docs, tied, min_words))
+    opened = materialize(open_runs(tied, found, min_words))
+    if opened.isEmpty():
+        return found
+    return found.union(passages_along(docs, run_ties(docs, opened, min_words), min_words)).distinct()
+
+
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with the passages' words cut out; those left without a word go.
 
