@@ -43,6 +43,20 @@ def test_passage_with_a_long_insertion_is_one(spark):
     assert [tuple(r) for r in got] == [(2, 0, 104, 1, 60, 158, 98)]
 
 
+def test_evenly_spread_edits_are_found(spark):
+    rows = []
+    for k in range(72):
+        passage, edited, gap = [f"p{k}.{i}" for i in range(80)], [], 5 + k % 8
+        for i, word in enumerate(passage):
+            if i % gap < gap - 1:
+                edited.append(word)
+            else:
+                edited += [[f"new{k}.{i}"], [], [word, f"new{k}.{i}"]][k // 8 % 3]
+        rows += [(k, " ".join(passage + [f"a{k}.{i}" for i in range(60)])), (1000 + k, " ".join([f"b{k}.{i}" for i in range(60)] + edited))]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["source_doc_id"]) for r in got) == [(1000 + k, k) for k in range(72)]
+
+
 def test_copy_is_found_although_an_earlier_text_holds_its_parts(spark):
     passage = [f"p{i}" for i in range(50)]
     parts = passage[:30] + [f"a{i}" for i in range(60)] + passage[20:]

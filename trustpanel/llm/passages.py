@@ -1,7 +1,9 @@
-"""Fuzzy passages that documents share, found by chaining common word k-mers.
+"""Fuzzy passages that documents share, found by chaining common seeds.
 
-1. Each text keeps the smallest k-mer of every window of its words as a seed, so two
-   texts with the same passage pick the same seeds there.
+1. A seed is two runs of 4 words, next to each other or one word apart. So two texts
+   have a seed in common around every single word that is changed, added or left out,
+   if 4 equal words stand on both sides. Every place gives its seeds: with edits up to
+   one word in five, thinned seeds would leave whole passages without a common one.
 2. A seed found in several documents ties each of them to the first one, the document
    with the smallest id. Ties grow with the texts, not with the pairs of documents.
 3. The ties of two documents are chained: the best ordered run under a cost for gaps,
@@ -27,14 +29,16 @@ from pyspark.sql import functions as F
 from trustpanel.session import materialize
 
 from .id_filter import likely_rows, may_occur, remainders
-from .words import LOWER, Words, chunks, running, whole_groups
+from .words import LOWER, Words, chunks, mix, running, whole_groups
 
 MIN_WORDS = 50
-SEED_WORDS, WINDOW = 8, 16
+HALF_SEED, SEED_WORDS = 4, 8
 # A chain pays this share of a word for each word that a gap spans.
 GAP_COST = 0.1
+# Ties of one diagonal are chained once in THIN words.
+THIN = 16
 # Words read beyond a chain's ends, and the grid that rounds what is read.
-MARGIN, GRID = 48, 64
+MARGIN, GRID = 64, 64
 # An edit of at most EDIT words has to be followed by RESUME equal ones.
 EDIT, RESUME = 4, 4
 MIN_SHARE = 0.8
@@ -50,12 +54,14 @@ def seeds(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in chunks(batch):
                 w = Words(part["text"], LOWER)
-                first, value = w.grams(SEED_WORDS)
-                chosen = np.zeros(0, np.int64)
-                if len(first) >= WINDOW:
-                    low = np.lib.stride_tricks.sliding_window_view(value, WINDOW).argmin(axis=1) + np.arange(len(first) - WINDOW + 1)
-                    chosen = np.unique(low[w.text[first[:len(low)]] == w.text[first[WINDOW - 1:]]])
-                value, text, place = value[chosen], w.text[first[chosen]], first[chosen]
+                first, half = w.grams(HALF_SEED)
+                found = []
+                for step in (HALF_SEED, HALF_SEED + 1):
+                    value = mix(half[:-step] * np.uint64(SEED_WORDS + 1) + half[step:])
+                    chosen = np.flatnonzero(w.text[first[:-step]] == w.text[first[step:]])
+                    found.append((value[chosen], first[chosen]))
+                value, place = map(np.concatenate, zip(*found))
+                text = w.text[place]
                 place = place - w.first[text]
                 order = np.lexsort((place, value, text))
                 again = order[1:][(value[order[1:]] == value[order[:-1]]) & (text[order[1:]] == text[order[:-1]])]
@@ -128,6 +134,12 @@ def chains(tied: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "doc_id"):
             doc, source, x, y = (table[c].to_numpy() for c in ("doc_id", "source", "place", "source_place"))
+            # Of the ties that lie close together on one diagonal, the first leads to the rest.
+            pair = np.cumsum(np.r_[0, (doc[1:] != doc[:-1]) | (source[1:] != source[:-1])])
+            order = np.lexsort((x, y - x, pair))
+            cell = np.stack([pair, y - x, x // THIN])[:, order]
+            kept = np.sort(order[np.r_[True, (cell[:, 1:] != cell[:, :-1]).any(axis=0)]])
+            doc, source, x, y = doc[kept], source[kept], x[kept], y[kept]
             borders = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]), True])
             rows = []
             for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
@@ -223,18 +235,18 @@ def join_stretches(stretches: list[tuple[int, int, int, int, int]], min_words: i
 def open_runs(tied: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """Where runs of `min_words` words may start that earlier documents hold although no
     found passage covers them: doc_id, starts."""
-    # Every WINDOW k-mers hold a seed, so all windows in such a run hold a tied one.
-    windows = max(min_words - SEED_WORDS - WINDOW + 2, 1)
+    # All places of such a run where a seed fits in are tied.
+    n_seeds = max(min_words - SEED_WORDS + 1, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts = [], []
             for doc, places, cuts in zip(*(batch[c].to_pylist() for c in ("doc_id", "places", "cuts"))):
-                places = np.unique(places)
-                every = np.arange(places[-1] + 1)
-                empty = running(places[np.searchsorted(places, every)] - every >= WINDOW)
-                at = np.flatnonzero(empty[windows:] == empty[:-windows]) if len(every) >= windows else every[:0]
-                bare = np.ones(len(every) + min_words, bool)
+                held = np.zeros(max(places) + n_seeds, bool)
+                held[places] = True
+                held = running(held)
+                at = np.flatnonzero(held[n_seeds:] - held[:-n_seeds] == n_seeds)
+                bare = np.ones(len(held) + min_words, bool)
                 for cut in cuts or []:
                     bare[cut["start_word"]:cut["end_word"]] = False
                 bare = running(bare)
