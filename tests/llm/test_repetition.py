@@ -31,5 +31,18 @@ def test_sound_texts_stay_and_repetitive_ones_go(spark):
     assert sorted(got) == [(1, True), (2, True), (3, False), (3, False)]
 
 
+def test_each_ngram_length_has_its_own_limit(spark):
+    def text(size, passage, times):
+        """`size` words within one line, a passage of some words several times among them."""
+        said = [" ".join([f"said{i:03}" for i in range(passage)] + [f"then{k:03}"]) for k in range(times)]
+        return " ".join(said + [f"word{i:03}" for i in range(size - times * (passage + 1))])
+
+    # 45, 12, 12 and 9 percent of the words are repeated; the last text is short and says one line twice.
+    cases = [(text(200, 10, 9), False), (text(500, 10, 6), False), (text(500, 6, 10), True), (text(500, 9, 5), True), (text(60, 14, 2), True)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["kept"], r["base_failed"]) for r in repetition_report(docs).collect()}
+    assert got == {i: (kept, False) for i, (_, kept) in enumerate(cases)}
+
+
 def test_no_rows(nothing):
     assert repetition_report(nothing).count() == 0

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from .words import Words, chunks, mix, repeated, running
 
-# Lengths of the word n-grams whose repetition is measured.
-GRAMS = (5, 7, 10)
-# Largest share of a text's word characters that may lie in n-grams of one length
-# that occur more than once in it, the first occurrence included. Half keeps a
-# short, otherwise sound text that says one line twice.
-GRAM_LIMIT = 0.50
+# Largest share of a text's word characters that may lie in n-grams of each length that
+# occur more than once in it, the first occurrence included. Chance repeats long n-grams
+# less often than short ones, so their limits are lower.
+GRAM_LIMITS = {5: 0.15, 7: 0.13, 10: 0.10}
+# With no more words than this in such n-grams a text stays: a short, otherwise sound one
+# may say a line of 15 words twice.
+FEW_WORDS = 30
 # Largest share of word characters in lines that repeat an earlier line.
 LINE_LIMIT = 0.30
 MIN_WORDS = 50
@@ -26,7 +27,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, dup_line_share double, "
-          + ", ".join(f"dup_{n}gram_share double" for n in GRAMS))
+          + ", ".join(f"dup_{n}gram_share double" for n in GRAM_LIMITS))
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -64,10 +65,10 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     failed = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEAT_PERCENT * out["n_words"])
     kept = ~failed & (lines <= LINE_LIMIT)
     shares = {}
-    for n in GRAMS:
+    for n, limit in GRAM_LIMITS.items():
         part = covered(n)
         shares[f"dup_{n}gram_share"] = share(np.bincount(w.text[part], length[part], total))
-        kept &= shares[f"dup_{n}gram_share"] <= GRAM_LIMIT
+        kept &= (shares[f"dup_{n}gram_share"] <= limit) | (np.bincount(w.text[part], minlength=total) <= FEW_WORDS)
     return out | {"base_failed": failed, "kept": kept, "dup_line_share": lines} | shares
 
 
