@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe_automaton, language_id, packing, passages, repetition, similar_texts, token_counts, vector_search
+from . import (
+    bpe_automaton,
+    filter_audit,
+    language_id,
+    packing,
+    passages,
+    repetition,
+    similar_texts,
+    simhash,
+    token_counts,
+    vector_search,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +82,13 @@ def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return similar_texts.similar_text_groups(_documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with close SimHash fingerprints."""
+    return simhash.similar_fingerprint_groups(_documents(spark, folder))

@@ -8,6 +8,7 @@ words or n-grams meet with a probability of about 2**-64.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 # Texts handled at once by one task; a longer single text is handled alone.
 CHUNK_BYTES = 1 << 18
 
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SAME = np.arange(256, dtype=np.uint8)
@@ -61,6 +63,18 @@ def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES
         row, before = stop, int(ends[stop - 1])
 
 
+def pieces(text: bytes, limit: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """A long text in pieces of about `limit` bytes that part no word; a longer word stays whole."""
+    at = 0
+    while len(text) - at > limit:
+        cut = _GAP.search(text, at + limit)
+        if not cut:
+            break
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes one after another and each text's borders; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
