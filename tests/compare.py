@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
 
-TABLES = ("index_lines", "raw_listing", "raw_texts", "data_dictionary", "fetch_log")
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in sorted(f.removesuffix(".parquet") for f in os.listdir(folder) if f.endswith(".parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
