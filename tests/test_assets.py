@@ -100,6 +100,18 @@ def test_loan_panel_keeps_the_amendment_and_consistent_amounts(pipeline):
     assert len(keys) == len(set(keys))
 
 
+@pytest.mark.parametrize("amount", ["1e19", "1e400", "-1e19"])
+def test_an_absurd_amount_costs_only_its_own_row(spark, amount):
+    texts = {f"raw/{PAD}/{acc(1)}.txt": filing_text([asset("1", amount=amount), asset("2")]),
+             f"raw/{PAD}/{acc(2)}.txt": filing_text([asset("1", begin="02-01-2020", end="02-29-2020")])}
+    lines = index_file("full-index/2020Q1_form.idx", [
+        index_line("424B2", NAME, CIK, "2020-01-10", f"edgar/data/{CIK}/{acc(100)}.txt"),
+        row("ABS-EE", 1, "2020-02-15"), row("ABS-EE", 2, "2020-03-15")])
+    p = Pipeline(spark, inputs(spark, lines, texts))
+    assert sorted((r["assetNumber"], r["accessionNumber"]) for r in p.loan_panel.collect()) == [("1", acc(2)), ("2", acc(1))]
+    assert p.failed.isEmpty()
+
+
 def test_property_rows_follow_surviving_loans(pipeline):
     props = pipeline.property_panel.collect()
     loans = {(r["loanID"], r["accessionNumber"]) for r in pipeline.loan_panel.collect()}
@@ -134,6 +146,11 @@ def test_element_names_are_case_sensitive(spark, pipeline):
     (f"<assetData xmlns='urn:a'>{asset('1', extra='<!-- <y:z> --><note xml:lang=' + chr(39) + 'en:x' + chr(39) + '/>')}"
      "</assetData>", None),
     (f"<assetData>{asset('1', extra='<note>at 10:30</note><![CDATA[<y:z>]]>')}</assetData>", None),
+    # A prefix counts inside the element that declares it and nowhere else.
+    (f"<assetData>{asset('1', extra='<a xmlns:x=' + chr(39) + 'urn:x' + chr(39) + '/><x:note>a</x:note>')}</assetData>", "malformed_xml"),
+    (f"<assetData>{asset('1', extra='<a xmlns:x=' + chr(39) + 'urn:x' + chr(39) + '><x:b/></a><x:note/>')}</assetData>", "malformed_xml"),
+    (f"<assetData>{asset('1', extra='<a xmlns:x=' + chr(39) + 'urn:x' + chr(39) + '><b><x:b c=' + chr(34) + 'd>e' + chr(34) + '/></b><x:c>1</x:c></a>')}</assetData>", None),
+    (f"<assetData>{asset('1', extra='<x:a xmlns:x=' + chr(39) + 'urn:x' + chr(39) + '>1</x:a>')}</assetData>", None),
 ])
 def test_prefixes_must_be_declared(spark, pipeline, block, reason):
     assert parsed_block(spark, pipeline, block)["reason"] == reason

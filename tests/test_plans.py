@@ -46,11 +46,14 @@ def test_no_shuffle_carries_texts(spark, folder, pipeline):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         texts = pipeline.inputs.raw_texts
-        for df in (A.filing_blocks(pipeline.eligible, texts), D.classify(pipeline.latest_abs, texts)):
+        parsed = A.parse_texts(A.needed_texts(A.filings_of(pipeline.eligible), texts), pipeline.dictionary)
+        filings = A.filings_of(pipeline.eligible).withColumnRenamed("file_path", "path")
+        for df in (filings.join(parsed, "path"), A.asset_blocks(pipeline.eligible, texts), D.classify(pipeline.latest_abs, texts)):
             plan = df._jdf.queryExecution().explainString(
                 spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-            shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
-            assert shuffled and not any(re.search(r"\btext#", part) for part in shuffled)
+            # A text table with few splits is dealt out to all cores on purpose.
+            shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part and "RoundRobinPartitioning" not in part]
+            assert shuffled and not any(re.search(r"\b(text|block|_head)#", part) for part in shuffled)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -74,8 +74,8 @@ def token_boolean(c: str | Column) -> Column:
 
 
 def amount_bucket(c: str | Column) -> Column:
-    """Round to the nearest 100, halves to even."""
-    return F.bround(col(c), -2).cast("bigint")
+    """Round to the nearest 100, halves to even; null for an amount beyond 64 bits."""
+    return F.bround(col(c), -2).try_cast("bigint")
 
 
 def loan_id(cik: str | Column, asset_number: str | Column) -> Column:

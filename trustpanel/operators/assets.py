@@ -76,15 +76,25 @@ def filings_of(eligible: DataFrame) -> DataFrame:
     return eligible.select("cik", "accession_number", "file_path").distinct()
 
 
-def filing_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per eligible filing with a text row, its asset block and block status.
+# Filings whose paths are broadcast to leave other texts unread: about 100 MB.
+MOST_PATHS = 1_000_000
+
 
-    Texts are cut where they are read, before the join with the eligible filings,
-    so a whole text is never shuffled, however many filings there are.
+def needed_texts(filings: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the given filings, without moving a text.
+
+    Their paths are broadcast if they are few enough. If not, all texts come back: each is
+    worked on where it is read, and the later join with the filings leaves out the rest.
     """
-    cut = cut_blocks(texts, ["path"])
-    found = cut.join(filings_of(eligible).withColumnRenamed("file_path", "path"), "path").drop("path")
-    return spread(found, texts)
+    if filings.count() > MOST_PATHS:
+        return texts
+    return texts.join(F.broadcast(filings.select(F.col("file_path").alias("path")).distinct()), "path", "left_semi")
+
+
+def filing_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per eligible filing with a text row, its asset block and block status."""
+    filings = filings_of(eligible)
+    return cut_blocks(needed_texts(filings, texts), ["path"]).join(filings.withColumnRenamed("file_path", "path"), "path").drop("path")
 
 
 def spread(df: DataFrame, source: DataFrame) -> DataFrame:
@@ -112,26 +122,84 @@ def asset_blocks(eligible: DataFrame, texts: DataFrame) -> DataFrame:
     return found.unionByName(missing_texts(filings_of(eligible), found))
 
 
-def with_exact_names(block: Column, d: Dictionary) -> Column:
+def known_names(d: Dictionary) -> list[str]:
+    """Names of the elements that the reader looks for."""
+    return sorted({"assets", "property", *asset_fields(d), *property_fields(d)})
+
+
+def one_of(names: list[str]) -> str:
+    """A pattern for any of the names that reads each letter of a text once."""
+    tails: dict[str, list[str]] = {}
+    for name in sorted(names, reverse=True):
+        tails.setdefault(name[:1], []).append(name[1:])
+    options = [re.escape(first) + one_of(rest) if first else "" for first, rest in tails.items()]
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
+def unusual_tags(block: Column, d: Dictionary) -> Column:
+    """The block's different opening tags without their brackets, the root's first; plain tags
+    of known elements are left out.
+
+    Nearly all tags are plain, so this is short, and the tests of names and prefixes look at it
+    instead of the block.
+    """
+    return F.array_distinct(F.regexp_extract_all(block, F.lit(f"<(?![/!?]|{one_of(known_names(d))}>)([^<>]++)>"), F.lit(1)))
+
+
+def with_exact_names(block: Column, tags: Column, d: Dictionary) -> Column:
     """The block with elements renamed whose names equal a known name only without regard to case.
 
     XML names are case-sensitive, but the reader matches them as the session matches columns.
     """
-    known = "|".join(re.escape(n) for n in sorted({"assets", "property", *asset_fields(d), *property_fields(d)}))
-    return F.regexp_replace(block, rf"<(/?)(?!(?:{known})[\s/>])((?i:{known})[\s/>])", "<$1_$2")
+    names = known_names(d)
+    known = "|".join(map(re.escape, names))
+    name = lambda tag: F.regexp_extract(tag, r"^[^\s/]+", 0)
+    other_case = lambda tag: F.lower(name(tag)).isin([n.lower() for n in names]) & ~name(tag).isin(names)
+    return F.when(F.exists(tags, other_case),
+                  F.regexp_replace(block, rf"<(/?)(?!(?:{known})[\s/>])((?i:{known})[\s/>])", "<$1_$2")).otherwise(block)
+
+
+def _without_values(tag: Column) -> Column:
+    return F.regexp_replace(tag, "\"[^\"]*\"|'[^']*'", "")
+
+
+def _prefixes(tag: Column) -> Column:
+    return F.regexp_extract_all(tag, F.lit(r"(?:^/?|\s)([^\s:=/]+):"), F.lit(1))
+
+
+def _declared(tag: Column) -> Column:
+    """Prefixes that a tag without its attribute values declares."""
+    return F.regexp_extract_all(tag, F.lit(r"\sxmlns:([^\s=/]+)"), F.lit(1))
 
 
-def has_unbound_prefix(block: Column) -> Column:
-    """Whether a tag uses a namespace prefix that the block declares nowhere.
+_OWN_PREFIXES = ["xml", "xmlns"]
 
-    The reader does not check namespaces. Comments and CDATA sections are skipped.
+
+def has_unbound_prefix(block: Column, tags: Column) -> Column:
+    """Whether a tag uses a namespace prefix that neither it nor an element around it declares.
+
+    The reader does not check namespaces. Most blocks use none but their root's; the others
+    are read tag by tag, in order, with the declarations of all open elements.
     """
-    tags = F.regexp_extract_all(
-        block, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|(<[^<>!?][^<>]*:[^<>]*>)"), F.lit(1))
-    names = F.regexp_replace(F.array_join(tags, ""), "\"[^\"]*\"|'[^']*'", " ")
-    used = F.regexp_extract_all(names, F.lit(r"[</\s]([^\s:=<>/]+):"), F.lit(1))
-    declared = F.regexp_extract_all(names, F.lit(r"\sxmlns:([^\s:=<>/]+)"), F.lit(1))
-    return F.size(F.array_except(used, F.concat(declared, F.array(F.lit("xml"), F.lit("xmlns"))))) > 0
+    root = _declared(_without_values(F.get(tags, 0)))
+    used = F.flatten(F.transform(F.filter(tags, lambda t: t.contains(":")), lambda t: _prefixes(_without_values(t))))
+    return F.when(F.size(F.array_except(used, F.concat(root, F.lit(_OWN_PREFIXES)))) > 0, _unbound_in_order(block)).otherwise(False)
+
+
+def _unbound_in_order(block: Column) -> Column:
+    # Comments and CDATA sections match as a whole and give an empty tag.
+    every = F.regexp_extract_all(block, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<([^<>!?][^<>]*+)>"), F.lit(1))
+    nothing = F.struct(F.lit(False).alias("unbound"), F.array().cast("array<array<string>>").alias("open"))
+
+    def read(state: Column, tag: Column) -> Column:
+        around, closing = state["open"], tag.startswith("/")
+        scope = F.when(closing, around).otherwise(F.concat(F.array(_declared(tag)), around))
+        known = F.concat(F.flatten(scope), F.lit(_OWN_PREFIXES))
+        left = (F.when(tag.endswith("/"), around).when(closing, F.slice(around, 2, F.greatest(F.size(around) - 1, F.lit(0)))).otherwise(scope))
+        return F.struct((state["unbound"] | (F.size(F.array_except(_prefixes(tag), known)) > 0)).alias("unbound"), left.alias("open"))
+
+    tags = F.transform(F.filter(every, lambda t: t != ""), _without_values)
+    return F.aggregate(tags, nothing, read, lambda state: state["unbound"])
 
 
 def parse_blocks(blocks: DataFrame, d: Dictionary, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -139,15 +207,15 @@ def parse_blocks(blocks: DataFrame, d: Dictionary, keep: tuple[str, ...] = ()) -
 
     `keep` names further columns of `blocks` to hand on.
     """
-    parsed = F.from_xml(with_exact_names(F.col("block"), d), parse_schema(d),
+    own = ["cik", "accession_number", "status", "open_tags", "block_length", *keep]
+    tagged = blocks.select(*own, "block", unusual_tags(F.col("block"), d).alias("_tags"))
+    parsed = F.from_xml(with_exact_names(F.col("block"), F.col("_tags"), d), parse_schema(d),
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = blocks.select("cik", "accession_number", "status", "open_tags", "block_length", *keep,
-                        F.when(F.col("status") == "ok", parsed).alias("doc"),
-                        has_unbound_prefix(F.col("block")).alias("unbound"))
+    out = tagged.select(*own, F.when(F.col("status") == "ok", parsed).alias("doc"),
+                        has_unbound_prefix(F.col("block"), F.col("_tags")).alias("unbound"))
     malformed = (F.col("status") == "ok") & (
         F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull() | F.col("unbound"))
-    return out.select("cik", "accession_number", "status", "open_tags", "block_length", *keep,
-                      malformed.alias("malformed"), F.when(~malformed, F.col("doc.assets")).alias("assets"))
+    return out.select(*own, malformed.alias("malformed"), F.when(~malformed, F.col("doc.assets")).alias("assets"))
 
 
 # ---------------------------------------------------------------- per-asset tests
@@ -229,7 +297,7 @@ def parse_texts(texts: DataFrame, d: Dictionary) -> DataFrame:
     """Parse every text of a (path, text) table: block, status and failure reason per path."""
     blocks = cut_blocks(texts.select(F.col("path").alias("cik"), F.lit(None).cast("string").alias(
         "accession_number"), "text"), ["cik", "accession_number"])
-    parsed = parse_blocks(blocks, d).withColumn("reason", failure_reason(d))
+    parsed = parse_blocks(spread(blocks, texts), d).withColumn("reason", failure_reason(d))
     return parsed.withColumnRenamed("cik", "path").drop("accession_number")
 
 
@@ -239,7 +307,7 @@ def element_counts(blocks: DataFrame, d: Dictionary) -> DataFrame:
     The names are read beside the dictionary's fields where the block is, so the texts
     are scanned once and only counts are shuffled. Prefixes are left out of the names.
     """
-    children = F.from_xml(with_exact_names(F.col("block"), d), "assets array<map<string,string>>",
+    children = F.from_xml(with_exact_names(F.col("block"), unusual_tags(F.col("block"), d), d), "assets array<map<string,string>>",
                           {"mode": "PERMISSIVE", "excludeAttribute": "true"})
     parsed = parse_blocks(blocks.withColumn("children", children["assets"]), d, ("children",))
     # A filter on the reason would be moved below the parse and repeat it.
@@ -247,7 +315,7 @@ def element_counts(blocks: DataFrame, d: Dictionary) -> DataFrame:
     both = parsed.select(F.explode(usable).alias("both"))
     kept = both.where(is_kept(F.col("both.assets")))
     # Names that `with_exact_names` has marked get their own spelling back.
-    known = "|".join(re.escape(n) for n in sorted({*asset_fields(d), *property_fields(d), "assets", "property"}))
+    known = "|".join(map(re.escape, known_names(d)))
     own = lambda n: F.regexp_replace(F.regexp_replace(n, "^[^:]*:", ""), f"^_(?!(?:{known})$)(?=(?i:{known})$)", "")
     names = kept.select(F.explode(F.array_distinct(F.transform(F.map_keys("both.children"), own))).alias("name"))
     return names.where(F.col("name") != "property").groupBy("name").agg(F.count(F.lit(1)).alias("assets"))
@@ -265,12 +333,11 @@ class ParsedFilings:
                  parsed_paths: DataFrame | None = None):
         self.eligible = eligible
         self.dictionary = d
+        filings = filings_of(eligible)
         if parsed_paths is None:
-            found = materialize(parse_blocks(filing_blocks(eligible, texts), d).withColumn(
-                "reason", failure_reason(d)))
-        else:
-            found = materialize(filings_of(eligible).join(
-                parsed_paths.withColumnRenamed("path", "file_path"), "file_path").drop("file_path"))
+            # Parsed where they are read, so that the join moves no text.
+            parsed_paths = parse_texts(needed_texts(filings, texts), d)
+        found = materialize(filings.join(parsed_paths.withColumnRenamed("path", "file_path"), "file_path").drop("file_path"))
         missing = missing_texts(filings_of(eligible), found).select(
             "*", F.lit(False).alias("malformed"), F.lit(None).cast(found.schema["assets"].dataType).alias("assets"),
             F.lit("no_asset_block").alias("reason"))

@@ -30,6 +30,7 @@ from trustpanel.operators.ordering import with_position
 from trustpanel.plans.pipeline import Pipeline
 from trustpanel.session import materialize
 from trustpanel.sources import sinks as S
+from trustpanel.sources.snapshots import Snapshots, exists
 from trustpanel.sources.tables import Inputs
 
 DATASETS = ("loan", "prop", "failed")
@@ -46,12 +47,6 @@ class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a number of trust batches."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def for_trusts(p: Pipeline, trusts: DataFrame) -> Pipeline:
     """The same pipeline, sharing its index and gate stages, limited to some trusts."""
     q = copy.copy(p)
@@ -60,34 +55,6 @@ def for_trusts(p: Pipeline, trusts: DataFrame) -> Pipeline:
     return q
 
 
-def _entries(spark: SparkSession, folder: str) -> list:
-    """Paths directly in a folder; none if it does not exist."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
-
-
-class Snapshots:
-    """A table kept as numbered whole versions; readers see the last committed one."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str | T.StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
-
-    def last(self) -> str | None:
-        names = sorted((p.getName() for p in _entries(self.spark, self.folder)), reverse=True)
-        return next((n for n in names if _exists(self.spark, f"{self.folder}/{n}/_SUCCESS")), None)
-
-    def read(self) -> DataFrame:
-        name = self.last()
-        if name is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
-
-    def commit(self, df: DataFrame) -> None:
-        number = int((self.last() or "0").split("-")[0]) + 1
-        df.write.parquet(f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:8]}")
-
-
 class PanelStore:
     def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, T.StructType]):
         self.spark = spark
@@ -245,7 +212,7 @@ def build_panels_resumable(spark: SparkSession, tables: str, output_dir: str | N
     store = PanelStore.for_pipeline(p, f"{out}/trusts")
     progress = f"{out}/progress"
     done = set()
-    if _exists(spark, progress):
+    if exists(spark, progress):
         done = {r["batch"] for r in spark.read.schema("batch int").parquet(progress).collect()}
     finished = 0
     for b in range(batches):

@@ -21,16 +21,20 @@ from trustpanel.operators import quality as Q
 from trustpanel.operators.dictionary import Dictionary
 from trustpanel.session import materialize
 from trustpanel.sources.tables import Inputs
+from trustpanel.sources.text_store import TextStore
 
 
 class Pipeline:
     def __init__(self, spark: SparkSession, inputs: Inputs, keywords=C.AUTO_KEYWORDS,
                  markers=C.CMBS_MARKERS, base_url: str = C.DEFAULT_BASE_URL,
                  text_flags: DataFrame | None = None, parsed_paths: DataFrame | None = None,
-                 trusts: DataFrame | None = None, index_rows: DataFrame | None = None):
+                 trusts: DataFrame | None = None, index_rows: DataFrame | None = None,
+                 saved_indexes: tuple[DataFrame, DataFrame] | None = None, text_store: TextStore | None = None):
         """`text_flags` and `parsed_paths` replace reading texts with results kept by
         earlier runs, `index_rows` reading the index lines; `trusts` (a cik column) limits
-        the parse and panels to those trusts."""
+        the parse and panels to those trusts. `saved_indexes`, a CMBS and a history index,
+        replace every stage up to them. With a `text_store`, texts are read from it, and
+        only those of the filers that are needed."""
         self.spark = spark
         self.inputs = inputs
         self.text_flags = text_flags
@@ -39,8 +43,15 @@ class Pipeline:
         self.keywords = keywords
         self.markers = markers
         self.base_url = base_url
+        self.text_store = text_store
         if index_rows is not None:
             self.index_rows = index_rows
+        if saved_indexes is not None:
+            self.cmbs_index, self.history_index = saved_indexes
+
+    def texts_of(self, filers: DataFrame) -> DataFrame:
+        """A table of texts that holds at least those of the filers in a cik column."""
+        return self.inputs.raw_texts if self.text_store is None else self.text_store.read(filers).select("path", "text")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Pipeline":
@@ -71,7 +82,8 @@ class Pipeline:
     @cached_property
     def classification(self) -> DataFrame:
         # A stage boundary: one small row per filer, so the texts are scanned once for all its uses.
-        return materialize(D.classify(self.latest_abs, self.inputs.raw_texts, self.markers, self.text_flags))
+        return materialize(D.classify(
+            self.latest_abs, self.texts_of(self.latest_abs) if self.text_flags is None else None, self.markers, self.text_flags))
 
     @cached_property
     def cmbs_index(self) -> DataFrame:
@@ -118,7 +130,8 @@ class Pipeline:
 
     @cached_property
     def parsed(self) -> A.ParsedFilings:
-        return A.ParsedFilings(self.eligible_in_scope, self.inputs.raw_texts, self.dictionary, self.parsed_paths)
+        texts = self.texts_of(self.eligible_in_scope) if self.parsed_paths is None else None
+        return A.ParsedFilings(self.eligible_in_scope, texts, self.dictionary, self.parsed_paths)
 
     @cached_property
     def failed(self) -> DataFrame:

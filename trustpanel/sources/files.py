@@ -12,17 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustpanel.sources.snapshots import exists
 from trustpanel.sources.tables import SCHEMAS, Inputs
 
 INDEX_GLOB = "*_form.idx"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _relative(path_col, root_name: str):
     """The path from the folder named `root_name` on ('raw/...', 'full-index/...')."""
     return F.regexp_extract(path_col, rf"(^|/)({root_name}/.*)$", 2)
@@ -50,7 +45,7 @@ def read_raw_listing(spark: SparkSession, folder: str) -> DataFrame:
     A missing folder is an empty listing. Spark's binary file source skips
     empty files, so an empty file counts as not landed.
     """
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], SCHEMAS["raw_listing"])
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.txt").load(folder))
@@ -60,7 +55,7 @@ def read_raw_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every landed file under a `raw` folder: (path, text), one file per row."""
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], SCHEMAS["raw_texts"])
     texts = (spark.read.option("pathGlobFilter", "*.txt").option("recursiveFileLookup", True)
              .text(folder, wholetext=True))

@@ -12,11 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from trustpanel.sources.snapshots import exists
 
 
 class BatchLog:
@@ -31,7 +27,7 @@ class BatchLog:
         """Rows written by batches up to `upto` (all batches when None), with their batch_id."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         path = f"{self.folder}/{name}"
-        if not _exists(self.spark, path):
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         return df if upto is None else df.where(F.col("batch_id") <= upto)
