@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from trustpanel.functions import columns as X
 from trustpanel.functions import constants as C
-from trustpanel.operators.dictionary import Dictionary, cast_value
+from trustpanel.operators.dictionary import Dictionary, cast_value, number_or_null
 from trustpanel.session import materialize
 
 CORRUPT = "_corrupt_record"
@@ -383,8 +383,9 @@ class ParsedFilings:
             "assetNumber": F.col("assetNumber"),
         }
 
-    def loan_rows(self, base: DataFrame) -> DataFrame:
-        """Typed loan rows: dictionary columns, then source_file, line_no, asset_pos."""
+    def loan_rows(self, base: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Typed loan rows: dictionary columns, then source_file, line_no, asset_pos, the join
+        keys and the columns of `base` that `keep` names."""
         a = F.col("asset")
         prov = self._provenance()
         cols = []
@@ -394,10 +395,10 @@ class ParsedFilings:
             elif v in C.CODE_FIELDS:
                 c = X.join_codes(a[v])
             else:
-                c = cast_value(source_text(a[v]), t)
+                c = number_or_null(source_text(a[v]), t)
             cols.append(c.alias(v))
         return base.select(*cols, "source_file", "line_no", "asset_pos",
-                           F.col("_loan_id").alias("_key_loan"), F.col("accession_number").alias("_key_acc"))
+                           F.col("_loan_id").alias("_key_loan"), F.col("accession_number").alias("_key_acc"), *keep)
 
     def property_rows(self, base: DataFrame) -> DataFrame:
         """One property row per typed loan row, from the asset's first property."""

@@ -62,6 +62,13 @@ def cast_value(c: Column, data_type: str) -> Column:
     return c
 
 
+def number_or_null(c: Column, data_type: str) -> Column:
+    """`cast_value`, but only text in a number's usual form counts as one ('1d' does not)."""
+    test = {"float": X.is_float_text, "int": X.is_int_text}.get(data_type)
+    value = cast_value(c, data_type)
+    return F.when(test(c), value) if test else value
+
+
 def dictionary_schema(table: DataFrame) -> DataFrame:
     known = F.col("data_type").isin(*C.DICTIONARY_TYPES)
     mapping = F.create_map(*[x for k, v in C.DICTIONARY_TYPES.items() for x in (F.lit(k), F.lit(v))])

@@ -21,11 +21,12 @@ def row_order() -> Column:
                     F.col("line_no").alias("l"), F.col("asset_pos").alias("p"))
 
 
-def supersede(typed: DataFrame) -> DataFrame:
-    """Keep the last row per loan and reporting period; null dates match each other."""
+def supersede(typed: DataFrame, order: Column | None = None) -> DataFrame:
+    """Keep the last row per loan and reporting period, in `row_order` unless another is
+    given; null dates match each other."""
     cols = typed.columns
     return (typed.groupBy(*PERIOD_KEY)
-            .agg(F.max_by(F.struct(*cols), row_order()).alias("_r"))
+            .agg(F.max_by(F.struct(*cols), row_order() if order is None else order).alias("_r"))
             .select("_r.*"))
 
 

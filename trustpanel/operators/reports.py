@@ -141,21 +141,28 @@ def trust_period_totals(panel: DataFrame) -> DataFrame:
         .alias("delinquent"))
 
 
-def previous_rows(panel: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns of each row and of the loan's previous reported period.
+def neighbour_rows(panel: DataFrame, columns: list[str], previous: list[str], following: list[str]) -> DataFrame:
+    """The named columns of each row, and those of the loan's previous and following reported periods.
 
     Rows are numbered in one global (loan, period end, period start) order by
-    range partitioning, and each row is joined to the row numbered just before
-    it when that row has the same loan. A loan with very many rows is spread
+    range partitioning, and each row is joined to the rows numbered just before and
+    after it when they have the same loan. A loan with very many rows is spread
     over several sorted partitions instead of being gathered into one task.
     """
     rows = with_period_end(panel).select("loanID", "CIK", BEGIN, *dict.fromkeys([END, *columns]))
     order = [F.col("loanID").asc(), F.col(END).asc(), F.col(BEGIN).asc_nulls_first()]
-    numbered = with_position(rows, order, "_pos")
-    prev = numbered.select(F.col("loanID").alias("_pl"), (F.col("_pos") + 1).alias("_pp"),
-                           *[F.col(c).alias(f"prev_{c}") for c in columns])
-    joined = numbered.join(prev, (F.col("loanID") == F.col("_pl")) & (F.col("_pos") == F.col("_pp")), "left")
-    return joined.withColumn("_has_prev", F.col("_pl").isNotNull()).drop("_pl", "_pp", "_pos")
+    out = numbered = with_position(rows, order, "_pos")
+    for name, step, taken in (("prev", 1, previous), ("next", -1, following)):
+        if taken:
+            other = numbered.select(F.col("loanID").alias("_l"), (F.col("_pos") + step).alias("_p"), *[F.col(c).alias(f"{name}_{c}") for c in taken])
+            out = out.join(other, (F.col("loanID") == F.col("_l")) & (F.col("_pos") == F.col("_p")), "left") \
+                .withColumn(f"_has_{name}", F.col("_l").isNotNull()).drop("_l", "_p")
+    return out.drop("_pos")
+
+
+def previous_rows(panel: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of each row and of the loan's previous reported period."""
+    return neighbour_rows(panel, columns, columns, [])
 
 
 def loan_balance_changes(panel: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustpanel.functions import constants as C
+from trustpanel.operators import assets as A
 from trustpanel.operators import deals as D
 from trustpanel.operators import eligibility as E
 from trustpanel.operators import index as I
@@ -40,7 +41,8 @@ FINGERPRINT_SCHEMA = "cik string, n bigint, digest string"
 LOAN_ORDER_SCHEMA = ("source_file string, line_no bigint, asset_pos int, "
                      "_first struct<d: date, f: string, l: bigint, p: int>")
 _DOWNSTREAM = ("eligible_in_scope", "parsed", "failed", "typed_base", "typed_loans", "typed_properties",
-               "superseding", "modes", "loan_panel_full", "property_panel_full", "loan_panel", "property_panel")
+               "superseding", "modes", "loan_panel_full", "property_panel_full", "loan_panel", "property_panel", "observed",
+               "pool_assets", "pool_typed", "pool_loans", "pool_properties")
 
 
 class StopRequested(RuntimeError):
@@ -62,6 +64,11 @@ class PanelStore:
         self.schemas = schemas
         self.snapshots = Snapshots(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA)
 
+    @classmethod
+    def for_pools(cls, p: Pipeline, folder: str) -> "PanelStore":
+        """A store of whole-pool loans and properties, beside the one of the panels."""
+        return cls(p.spark, folder, {"loan": panel_schema(p.dictionary, "loan"), "prop": p.pool_properties.schema})
+
     @classmethod
     def for_pipeline(cls, p: Pipeline, folder: str) -> "PanelStore":
         return cls(p.spark, folder, {"loan": panel_schema(p.dictionary, "loan"),
@@ -119,6 +126,22 @@ def panel_datasets(p: Pipeline) -> dict[str, DataFrame]:
     return {"loan": loans, "prop": p.property_panel, "failed": S.published_failed(p.failed)}
 
 
+def write_pools(p: Pipeline, store: PanelStore) -> None:
+    """Replace the whole-pool datasets of every eligible trust, and of every trust the store held before."""
+    loans = p.pool_loans.join(Q.first_appearance(p.pool_typed), "loanID")
+    store.replace(every_trust(p, store), loan=loans, prop=p.pool_properties)
+
+
+def releases(spark: SparkSession, inputs: Inputs, cutoff) -> tuple[Pipeline, Pipeline]:
+    """The pipelines of an earlier release and of today's, which share one scan and one parse of the texts."""
+    now, then = Pipeline(spark, inputs), Pipeline(spark, inputs.released_before(cutoff))
+    now.text_flags = materialize(D.marker_flags(inputs.raw_texts))
+    then.text_flags = now.text_flags.join(then.inputs.raw_listing.select("path"), "path", "left_semi")
+    filings = A.filings_of(now.eligible).unionByName(A.filings_of(then.eligible)).distinct()
+    now.parsed_paths = then.parsed_paths = materialize(A.parse_texts(A.needed_texts(filings, inputs.raw_texts), now.dictionary))
+    return then, now
+
+
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
     if output_dir:
         return output_dir.rstrip("/")

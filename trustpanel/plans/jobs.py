@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustpanel.functions import constants as C
+from trustpanel.operators import analysis, forecast
 from trustpanel.operators import assets as A
 from trustpanel.operators import deals as D
 from trustpanel.operators import eligibility as E
@@ -27,7 +28,9 @@ from trustpanel.operators.dictionary import dictionary_schema as _dictionary_sch
 from trustpanel.plans import build as B
 from trustpanel.plans.pipeline import Pipeline
 from trustpanel.sources import sinks as S
-from trustpanel.sources.tables import read_table
+from trustpanel.sources.snapshots import Snapshots
+from trustpanel.sources.tables import Inputs, read_table
+from trustpanel.sources.text_store import TextStore
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -362,6 +365,51 @@ def trust_parse_summary(spark: SparkSession, tables: str) -> DataFrame:
     return R.trust_parse_summary(p.eligible, p.failed, p.loan_panel, p.property_panel)
 
 
+def panels_from_saved_indexes(spark: SparkSession, tables: str, cmbs_index: str, history_index: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """The panels built from two saved indexes, given by path, instead of the index lines.
+
+    The indexes are those that `identify_cmbs_deals` and `build_history_index` write. They
+    may be edited: a filer without rows in the CMBS index has none in any dataset.
+    """
+    saved = S.read_saved_index(spark, cmbs_index), S.read_saved_index(spark, history_index)
+    p = Pipeline.from_folder(spark, tables, saved_indexes=saved)
+    store = B.PanelStore.for_pipeline(p, f"{_out(spark, output_dir, 'panels')}/trusts")
+    B.write_panels(p, store)
+    return store.read("loan")
+
+
+def build_pools(spark: SparkSession, tables: str, output_dir: str | None = None) -> B.PanelStore:
+    """Write the loans and properties of every trust's whole pool, those with several properties included."""
+    p = Pipeline.from_folder(spark, tables)
+    store = B.PanelStore.for_pools(p, f"{_out(spark, output_dir, 'pools')}/trusts")
+    B.write_pools(p, store)
+    return store
+
+
+def build_pool_loan_panel(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """The loan panel of each trust's whole pool; split entries of one loan count once."""
+    return build_pools(spark, tables, output_dir).read("loan")
+
+
+def build_pool_property_panel(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Every property of each loan observation of the whole pools, with its place."""
+    return build_pools(spark, tables, output_dir).read("prop")
+
+
+def store_texts_by_filer(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the landed texts into a store laid out by filer and return its content."""
+    store = TextStore(spark, f"{_out(spark, output_dir, 'texts')}/store")
+    store.update(read_table(spark, tables, "raw_texts"), read_table(spark, tables, "raw_listing"))
+    return store.read()
+
+
+def panel_changes_since(spark: SparkSession, tables: str, cutoff="2026-03-31") -> DataFrame:
+    """Loan periods added, removed or changed since the release built from the inputs of an earlier time."""
+    then, now = B.releases(spark, Inputs.from_folder(spark, tables), cutoff)
+    return analysis.panel_changes(then.loan_panel, now.loan_panel)
+
+
 def consolidate_panels(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Build the per-trust datasets, then combine them into all-trust datasets in panel order."""
     p, out = build_panels(spark, tables, output_dir)
@@ -445,6 +493,67 @@ def approx_amount_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
     return R.approx_amount_quantiles(p.modes, snapshot, accuracy)
 
 
+# ================================================================ analyses
+
+
+def exposure_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's balances by property type, state, maturity year and servicer."""
+    return analysis.exposure_over_time(Pipeline.from_folder(spark, tables).observed)
+
+
+def validate_panels(spark: SparkSession, tables: str) -> DataFrame:
+    """Implausible values in the finished panels, one row per violation."""
+    return analysis.validate_panels(Pipeline.from_folder(spark, tables).observed)
+
+
+def trust_balance_runoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Per trust and period end, the share of the original pool balance still outstanding."""
+    return analysis.trust_balance_runoff(Pipeline.from_folder(spark, tables).loan_panel)
+
+
+def property_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every property's periods with changes in value, occupancy and income."""
+    return analysis.property_history(Pipeline.from_folder(spark, tables).observed)
+
+
+def shared_properties(spark: SparkSession, tables: str) -> DataFrame:
+    """Properties that secure loans in more than one trust."""
+    return analysis.shared_properties(latest_property_snapshot(spark, tables))
+
+
+def property_market_benchmarks(spark: SparkSession, tables: str) -> DataFrame:
+    """Median property figures by year, type and state, each property counted once."""
+    p = Pipeline.from_folder(spark, tables)
+    return analysis.property_market_benchmarks(p.observed, analysis.shared_properties(R.latest_property_snapshot(p.property_panel)))
+
+
+def delinquency_by_loan_age(spark: SparkSession, tables: str, current: tuple[str, ...] = ("0",)) -> DataFrame:
+    """Per origination year and loan age, the share of loans not yet delinquent."""
+    return analysis.delinquency_by_loan_age(Pipeline.from_folder(spark, tables).loan_panel, current)
+
+
+def delinquency_forecast(spark: SparkSession, tables: str, split: str = "2024-01-01") -> DataFrame:
+    """The chance that each loan is delinquent in its next reported period."""
+    return forecast.delinquency_forecast(Pipeline.from_folder(spark, tables).loan_panel, split)
+
+
+def monthly_loan_panel(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """One row per loan and calendar month with its property's data, written as one dataset."""
+    p = Pipeline.from_folder(spark, tables)
+    monthly = analysis.monthly_loan_panel(p.observed)
+    versions = Snapshots(spark, f"{_out(spark, output_dir, 'monthly')}/monthly", monthly.schema)
+    versions.commit(monthly)
+    return versions.read()
+
+
+def filing_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every asset report of the index with the stage that dropped it, or its rows in the panel."""
+    p = Pipeline.from_folder(spark, tables)
+    stages = {"named": D.auto_name_exclusion(p.abs_index), "classes": p.classification, "degrees": p.degrees, "completeness": p.completeness,
+              "gate_drops": E.prospectus_gate_drops(p.cmbs_index, p.degrees, p.completeness, p.prospectus, p.eligible), "failed": p.failed}
+    return analysis.filing_outcomes(p.abs_index, stages, p.loan_panel_full)
+
+
 # ================================================================ fetch log
 
 

@@ -17,7 +17,9 @@ from trustpanel.operators import deals as D
 from trustpanel.operators import eligibility as E
 from trustpanel.operators import graph as G
 from trustpanel.operators import index as I
+from trustpanel.operators import pools as P
 from trustpanel.operators import quality as Q
+from trustpanel.operators.analysis import observations
 from trustpanel.operators.dictionary import Dictionary
 from trustpanel.session import materialize
 from trustpanel.sources.tables import Inputs
@@ -178,6 +180,29 @@ class Pipeline:
     def property_panel(self) -> DataFrame:
         return A.property_output(self.property_panel_full, self.dictionary)
 
+    @cached_property
+    def observed(self) -> DataFrame:
+        """Loan panel rows with the data of their property."""
+        return materialize(observations(self.loan_panel_full, self.typed_properties, self.dictionary))
+
+    # ------------------------------------------------------------ whole pools
+    @cached_property
+    def pool_assets(self) -> DataFrame:
+        return P.pool_assets(self.parsed)
+
+    @cached_property
+    def pool_typed(self) -> DataFrame:
+        return materialize(P.pool_loan_rows(self.parsed, self.pool_assets))
+
+    @cached_property
+    def pool_loans(self) -> DataFrame:
+        """Loan panel rows of whole pools with their order columns."""
+        return materialize(P.pool_loans(self.pool_typed))
+
+    @cached_property
+    def pool_properties(self) -> DataFrame:
+        return P.pool_properties(self.pool_loans, self.pool_assets, self.dictionary)
+
     def typed_loan_output(self) -> DataFrame:
         return self.typed_loans.select(*self.dictionary.names("loan"), "source_file", "line_no", "asset_pos")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trustpanel.operators.index import PUBLISHED_HEADERS
+from trustpanel.operators.index import INDEX_COLUMNS, PUBLISHED_HEADERS
 
 FAILED_HEADERS = {
     **PUBLISHED_HEADERS, "accession_number": "Accession Number", "file_path": "File Path",
@@ -43,6 +43,17 @@ def read_index(spark: SparkSession, folder: str, name: str, schema: str) -> Data
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
+def read_saved_index(spark: SparkSession, path: str) -> DataFrame:
+    """A saved index, possibly edited, in the form that the gates read.
+
+    The saved position takes the place of the index file and line that a row came from.
+    """
+    rows = spark.read.schema("form_type string, company_name string, cik string, date_filed date, file_name string, "
+                             "accession_number string, position bigint").parquet(path)
+    return rows.select(*[F.lit("").alias(c) if c == "source_file" else F.col("position").alias(c) if c == "line_no" else F.col(c)
+                         for c in INDEX_COLUMNS])
+
+
 def write_manifest(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
 

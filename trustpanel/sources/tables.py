@@ -64,3 +64,13 @@ class Inputs:
         filed = F.try_to_date(F.substring("line", 91, 10), "yyyy-MM-dd")
         lines = self.index_lines.where(filed.isNull() | (filed <= F.to_date(at)))
         return Inputs(lines, listing, texts, self.data_dictionary, self.fetch_log)
+
+    def released_before(self, cutoff) -> "Inputs":
+        """The inputs of a release built at `cutoff` (UTC): files landed before it, their texts,
+        and the index files of quarters that had ended."""
+        at = F.lit(str(cutoff)).cast("timestamp_ntz")
+        listing = self.raw_listing.where(F.col("modification_time") < at)
+        texts = self.raw_texts.join(listing.select("path"), "path", "left_semi")
+        quarter = lambda part: F.regexp_extract("source_file", r"([0-9]{4})Q([1-4])_form\.idx$", part).try_cast("int")
+        ended = F.add_months(F.make_date(quarter(1), quarter(2) * 3, F.lit(1)), 1)
+        return Inputs(self.index_lines.where(ended <= at), listing, texts, self.data_dictionary, self.fetch_log)
