@@ -2,27 +2,30 @@
 
 1. A seed is two runs of 4 words, next to each other or one word apart. So two texts
    have a seed in common around every single word that is changed, added or left out,
-   if 4 equal words stand on both sides. Every place gives its seeds: with edits up to
-   one word in five, thinned seeds would leave whole passages without a common one.
-2. A seed found in several documents ties each of them to the first one, the document
-   with the smallest id. Ties grow with the texts, not with the pairs of documents.
+   if 4 equal words stand on both sides. A seed's own hash decides whether it is kept, one
+   in three is, so both texts keep the same ones.
+2. A seed found in several documents ties each of them to an earlier one. A task ties the
+   documents it reads itself and hands on the first of them, so that a seed of very many
+   documents is never gathered. Ties grow with the texts, not with the pairs of documents.
 3. The ties of two documents are chained: the best ordered run under a cost for gaps,
    found with a Fenwick tree of running maxima.
 4. The words around each chain are aligned in both texts, allowing small edits, which
    gives the passage's exact ends. Stretches that a longer edit parts are joined while
    enough of the whole agrees.
-5. The first document with a seed may hold only parts of a passage that two later ones
-   share whole. Where a document's seeds all stand in earlier ones but no passage was
-   found, whole runs of words are looked up instead, and tie it to the first document
-   that has the run.
+5. The earlier document with a seed may hold only parts of a passage that another one has
+   whole. For that, every text also gives anchors: half as long as the shortest passage,
+   and so chosen that every run of that length holds one. Where an anchor stands in
+   earlier documents but no passage was found, whole runs of words are looked up instead,
+   and tie it to a document that has the run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,10 @@ from .words import LOWER, Words, chunks, mix, running, whole_groups
 
 MIN_WORDS = 50
 HALF_SEED, SEED_WORDS = 4, 8
+# One seed in so many is kept.
+ONE_IN = 3
+# Seeds that a task combines at once.
+COMBINED = 1 << 20
 # A chain pays this share of a word for each word that a gap spans.
 GAP_COST = 0.1
 # Ties of one diagonal are chained once in THIN words.
@@ -47,41 +54,86 @@ PASSAGES = ("doc_id long, start_word int, end_word int, source_doc_id long, sour
             "n_equal int")
 
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """The seeds of every text: seed, doc_id, place. A seed's later places in the same
-    text are given as -1 - place."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def seeds(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the kept seeds of several texts."""
+    first, half = w.grams(HALF_SEED)
+    found = []
+    for step in (HALF_SEED, HALF_SEED + 1):
+        value = mix(half[:-step] * np.uint64(SEED_WORDS + 1) + half[step:])
+        kept = np.flatnonzero((value % np.uint64(ONE_IN) == 0) & (w.text[first[:-step]] == w.text[first[step:]]))
+        found.append((first[kept], value[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def anchors(w: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of n-grams of half of `min_words` words, of which every run of
+    `min_words` words holds one: the smallest hash of each run's n-grams."""
+    size = min_words // 2
+    first, value = w.grams(size)
+    around = min_words - size + 1
+    if len(value) < around:
+        return first[:0], value[:0]
+    chosen = np.unique(np.lib.stride_tricks.sliding_window_view(value, around).argmin(axis=1) + np.arange(len(value) - around + 1))
+    return first[chosen], value[chosen]
+
+
+def _tied(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows, sorted by key, document and place, have an earlier document with their
+    key; and for each row the first row of its key."""
+    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+    first = np.repeat(start, np.diff(np.r_[start, len(key)]))
+    return doc != doc[first], first
+
+
+TIES = "key long, doc_id long, place int, source long, source_place int"
+
+
+def ties(docs: DataFrame, find: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Places of what `find` finds in several documents: doc_id, source, place, source_place.
+
+    Each document but the first that has a hash is tied to an earlier one that has it.
+    """
+    names = [f.split()[0] for f in TIES.split(", ")]
+
+    def rows(key: np.ndarray, doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_place: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(source, mask=~known),
+                                           pa.array(source_place.astype(np.int32), mask=~known)], names)
+
+    def combined(held: list[tuple]) -> pa.RecordBatch:
+        key, doc, place = map(np.concatenate, zip(*held))
+        order = np.lexsort((place, doc, key))
+        tied, first = _tied(key[order], doc[order], place[order])
+        known, source = np.zeros(len(key), bool), np.zeros(len(key), np.int64)
+        known[order], source[order] = tied, order[first]
+        # Ties need no partner any more and are spread evenly.
+        return rows(np.where(known, mix(key + place.astype(np.uint64) * np.uint64(3) + doc.view(np.uint64)), key), doc, place, doc[source], place[source], known)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for part in chunks(batch):
                 w = Words(part["text"], LOWER)
-                first, half = w.grams(HALF_SEED)
-                found = []
-                for step in (HALF_SEED, HALF_SEED + 1):
-                    value = mix(half[:-step] * np.uint64(SEED_WORDS + 1) + half[step:])
-                    chosen = np.flatnonzero(w.text[first[:-step]] == w.text[first[step:]])
-                    found.append((value[chosen], first[chosen]))
-                value, place = map(np.concatenate, zip(*found))
-                text = w.text[place]
-                place = place - w.first[text]
-                order = np.lexsort((place, value, text))
-                again = order[1:][(value[order[1:]] == value[order[:-1]]) & (text[order[1:]] == text[order[:-1]])]
-                place[again] = -1 - place[again]
-                yield pa.RecordBatch.from_pydict({
-                    "seed": pa.array(value.view(np.int64)), "doc_id": part["doc_id"].take(pa.array(text)),
-                    "place": pa.array(place.astype(np.int32))})
-
-    return docs.mapInArrow(run, "seed long, doc_id long, place int")
-
-
-def ties(found: DataFrame) -> DataFrame:
-    """Places of common seeds in a document and in the first document that has them."""
-    # A written table leaves plain shuffles on both sides of the join, which Spark splits
-    # where one seed has a large share of the rows.
-    first = materialize(found.groupBy("seed").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-        F.min_by("place", F.when(F.col("place") >= 0, F.col("doc_id"))).alias("source_place")).where("source < last").drop("last"))
-    return found.join(first, "seed").where("doc_id > source") \
-        .select("doc_id", "source", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("place"), "source_place")
+                first, value = find(w)
+                text = w.text[first]
+                held.append((value, part["doc_id"].to_numpy()[text], first - w.first[text]))
+                count += len(first)
+                if count > COMBINED:
+                    yield combined(held)
+                    held, count = [], 0
+        if held:
+            yield combined(held)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "key"):
+            given = table.filter(pc.is_valid(table["source"]))
+            alone = table.filter(pc.is_null(table["source"]))
+            key, doc, place = (alone[c].to_numpy() for c in names[:3])
+            tied, first = _tied(key, doc, place)
+            for t in (given, pa.table([alone[0], alone[1], alone[2], pa.array(doc[first]), pa.array(place[first])], names).filter(pa.array(tied))):
+                yield from t.select(["doc_id", "source", "place", "source_place"]).to_batches()
+
+    return docs.where("doc_id is not null").mapInArrow(read, TIES).repartition("key").sortWithinPartitions("key", "doc_id", "place") \
+        .mapInArrow(meet, "doc_id long, source long, place int, source_place int")
 
 
 def chain(places: np.ndarray, source_places: np.ndarray) -> list[list[int]]:
@@ -232,21 +284,21 @@ def join_stretches(stretches: list[tuple[int, int, int, int, int]], min_words: i
     return out
 
 
-def open_runs(tied: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+def open_runs(anchored: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """Where runs of `min_words` words may start that earlier documents hold although no
-    found passage covers them: doc_id, starts."""
-    # All places of such a run where a seed fits in are tied.
-    n_seeds = max(min_words - SEED_WORDS + 1, 1)
+    found passage covers them: doc_id, starts. `anchored` has the ties of the anchors."""
+    before = min_words - min_words // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts = [], []
             for doc, places, cuts in zip(*(batch[c].to_pylist() for c in ("doc_id", "places", "cuts"))):
-                held = np.zeros(max(places) + n_seeds, bool)
-                held[places] = True
-                held = running(held)
-                at = np.flatnonzero(held[n_seeds:] - held[:-n_seeds] == n_seeds)
-                bare = np.ones(len(held) + min_words, bool)
+                # Every run around an anchor.
+                step = np.zeros(max(places) + 2, np.int64)
+                np.add.at(step, np.maximum(np.array(places) - before, 0), 1)
+                np.add.at(step, np.array(places) + 1, -1)
+                at = np.flatnonzero(np.cumsum(step)[:-1])
+                bare = np.ones(len(step) + min_words, bool)
                 for cut in cuts or []:
                     bare[cut["start_word"]:cut["end_word"]] = False
                 bare = running(bare)
@@ -257,7 +309,7 @@ def open_runs(tied: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], ["doc_id", "starts"])
 
-    places = tied.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = anchored.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("cuts"))
     return places.join(cuts, "doc_id", "left").mapInArrow(run, "doc_id long, starts array<int>")
 
@@ -328,15 +380,13 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     One row per passage: its words in the document (end exclusive, counted from 0), the
     earlier document, where the passage stands there, and how many words are equal, at
-    least 80 percent. Words are compared without regard to the case of A to Z. The
-    document with the smallest id that holds a passage is its source and has no row for
-    it. Null and short texts share nothing; rows that repeat a doc_id count as one
+    least 80 percent. Words are compared without regard to the case of A to Z. The first
+    document that holds a passage has no row for it; the others name one before them. Null and short texts share nothing; rows that repeat a doc_id count as one
     document. Only doc_id and text are read.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    tied = materialize(ties(seeds(docs)))
-    found = materialize(passages_along(docs, tied, min_words))
-    opened = materialize(open_runs(tied, found, min_words))
+    found = materialize(passages_along(docs, ties(docs, seeds), min_words))
+    opened = materialize(open_runs(ties(docs, lambda w: anchors(w, min_words)), found, min_words))
     if opened.isEmpty():
         return found
     return found.union(passages_along(docs, run_ties(docs, opened, min_words), min_words)).distinct()
