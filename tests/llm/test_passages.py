@@ -57,6 +57,17 @@ def test_evenly_spread_edits_are_found(spark):
     assert sorted((r["doc_id"], r["source_doc_id"]) for r in got) == [(1000 + k, k) for k in range(72)]
 
 
+def test_nearly_all_short_passages_with_many_edits_are_found(spark):
+    """The shortest passages with the most edits that may count: every fifth word changed."""
+    rows = []
+    for k in range(200):
+        passage = [f"p{k}.{i}" for i in range(50)]
+        edited = [f"new{k}.{i}" if i % 5 == 2 else w for i, w in enumerate(passage)]
+        rows += [(k, " ".join(passage + [f"a{k}.{i}" for i in range(60)])), (1000 + k, " ".join([f"b{k}.{i}" for i in range(60)] + edited))]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=46)
+    assert len({r["doc_id"] for r in got.collect()}) >= 0.9 * 200
+
+
 def test_copy_is_found_although_an_earlier_text_holds_its_parts(spark):
     passage = [f"p{i}" for i in range(50)]
     parts = passage[:30] + [f"a{i}" for i in range(60)] + passage[20:]
@@ -82,6 +93,13 @@ def test_cutting_keeps_columns_and_other_words(docs):
             assert re.findall(r"[^\x20\x09-\x0D]+", texts[d] or "") == want
 
 
+def test_cutting_leaves_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, 7, 8), (2, text + " rest", 7, 8)], "doc_id long, text string, _cuts int, _cut_id int")
+    got = sorted(map(tuple, without_passages(docs, shared_passages(docs)).collect()))
+    assert got == [(1, text, 7, 8), (2, "rest", 7, 8)]
+
+
 def test_chain_follows_order_and_leaves_strays():
     assert sorted(map(len, chain(np.array([0, 10, 20, 30]), np.array([5, 15, 900, 35])))) == [1, 3]
 

@@ -1,9 +1,9 @@
 """Fuzzy passages that documents share, found by chaining common seeds.
 
-1. A seed is two runs of 4 words, next to each other or one word apart. So two texts
-   have a seed in common around every single word that is changed, added or left out,
-   if 4 equal words stand on both sides. A seed's own hash decides whether it is kept, one
-   in three is, so both texts keep the same ones.
+1. A seed is two runs of 3 words with up to 2 words between them. So two texts have three
+   seeds in common around every single word that is changed, added or left out, if 4 equal
+   words stand on both sides. A seed's own hash decides whether it is kept, one in five is,
+   so both texts keep the same ones.
 2. A seed found in several documents ties each of them to an earlier one. A task ties the
    documents it reads itself and hands on the first of them, so that a seed of very many
    documents is never gathered. Ties grow with the texts, not with the pairs of documents.
@@ -35,19 +35,24 @@ from .id_filter import likely_rows, may_occur, remainders
 from .words import LOWER, Words, chunks, mix, running, whole_groups
 
 MIN_WORDS = 50
-HALF_SEED, SEED_WORDS = 4, 8
+# Words of half a seed and of both halves, and most words between the halves.
+HALF_SEED, SEED_WORDS, MAX_GAP = 3, 6, 2
 # One seed in so many is kept.
-ONE_IN = 3
+ONE_IN = 5
 # Seeds that a task combines at once.
 COMBINED = 1 << 20
-# A chain pays this share of a word for each word that a gap spans.
-GAP_COST = 0.1
+# A chain pays this share of a word for each word that a gap spans, so seeds up to 60 words
+# apart belong together.
+GAP_COST = 0.05
 # Ties of one diagonal are chained once in THIN words.
 THIN = 16
 # Words read beyond a chain's ends, and the grid that rounds what is read.
 MARGIN, GRID = 64, 64
 # An edit of at most EDIT words has to be followed by RESUME equal ones.
 EDIT, RESUME = 4, 4
+# Words that an edit takes in each text, smaller edits first.
+EDITS = [step for size in range(1, EDIT + 1)
+         for step in ((size, size), *((size, k) for k in range(size)), *((k, size) for k in range(size)))]
 MIN_SHARE = 0.8
 
 PASSAGES = ("doc_id long, start_word int, end_word int, source_doc_id long, source_start int, source_end int, "
@@ -58,7 +63,7 @@ def seeds(w: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of the kept seeds of several texts."""
     first, half = w.grams(HALF_SEED)
     found = []
-    for step in (HALF_SEED, HALF_SEED + 1):
+    for step in range(HALF_SEED, HALF_SEED + MAX_GAP + 1):
         value = mix(half[:-step] * np.uint64(SEED_WORDS + 1) + half[step:])
         kept = np.flatnonzero((value % np.uint64(ONE_IN) == 0) & (w.text[first[:-step]] == w.text[first[step:]]))
         found.append((first[kept], value[kept]))
@@ -77,12 +82,17 @@ def anchors(w: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return first[chosen], value[chosen]
 
 
-def _tied(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows, sorted by key, document and place, have an earlier document with their
-    key; and for each row the first row of its key."""
-    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-    first = np.repeat(start, np.diff(np.r_[start, len(key)]))
-    return doc != doc[first], first
+def earlier(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose key a smaller document has too, and for each the key's first row by document and place."""
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    # Most keys occur once.
+    several = order[np.r_[False, same] | np.r_[same, False]] if len(key) else order
+    several = several[np.lexsort((place[several], doc[several], key[several]))]
+    start = np.flatnonzero(np.r_[True, np.diff(key[several]) != 0]) if len(several) else several
+    first = several[np.repeat(start, np.diff(np.r_[start, len(several)]))]
+    tied = doc[several] != doc[first]
+    return several[tied], first[tied]
 
 
 TIES = "key long, doc_id long, place int, source long, source_place int"
@@ -95,18 +105,16 @@ def ties(docs: DataFrame, find: Callable[[Words], tuple[np.ndarray, np.ndarray]]
     """
     names = [f.split()[0] for f in TIES.split(", ")]
 
-    def rows(key: np.ndarray, doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_place: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(source, mask=~known),
-                                           pa.array(source_place.astype(np.int32), mask=~known)], names)
-
     def combined(held: list[tuple]) -> pa.RecordBatch:
         key, doc, place = map(np.concatenate, zip(*held))
-        order = np.lexsort((place, doc, key))
-        tied, first = _tied(key[order], doc[order], place[order])
-        known, source = np.zeros(len(key), bool), np.zeros(len(key), np.int64)
-        known[order], source[order] = tied, order[first]
+        tied, first = earlier(key, doc, place)
+        alone, source = np.ones(len(key), bool), np.arange(len(key))
+        alone[tied], source[tied] = False, first
         # Ties need no partner any more and are spread evenly.
-        return rows(np.where(known, mix(key + place.astype(np.uint64) * np.uint64(3) + doc.view(np.uint64)), key), doc, place, doc[source], place[source], known)
+        key[tied] = mix(key[tied] + doc[tied].view(np.uint64) + place[tied].astype(np.uint64) * np.uint64(3))
+        place = place.astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(place),
+                                           pa.array(doc[source], mask=alone), pa.array(place[source], mask=alone)], names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -125,14 +133,13 @@ def ties(docs: DataFrame, find: Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
-            given = table.filter(pc.is_valid(table["source"]))
-            alone = table.filter(pc.is_null(table["source"]))
-            key, doc, place = (alone[c].to_numpy() for c in names[:3])
-            tied, first = _tied(key, doc, place)
-            for t in (given, pa.table([alone[0], alone[1], alone[2], pa.array(doc[first]), pa.array(place[first])], names).filter(pa.array(tied))):
-                yield from t.select(["doc_id", "source", "place", "source_place"]).to_batches()
-
-    return docs.where("doc_id is not null").mapInArrow(read, TIES).repartition("key").sortWithinPartitions("key", "doc_id", "place") \
+            key, doc, place = (c.to_numpy() for c in table.filter(pc.is_null(table["source"])).columns[:3])
+            tied, first = earlier(key, doc, place)
+            given = table.filter(pc.is_valid(table["source"])).select(["doc_id", "source", "place", "source_place"])
+            yield from given.to_batches()
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[tied], doc[first], place[tied], place[first])], given.column_names)
+
+    return docs.where("doc_id is not null").mapInArrow(read, TIES).repartition("key").sortWithinPartitions("key") \
         .mapInArrow(meet, "doc_id long, source long, place int, source_place int")
 
 
@@ -239,15 +246,13 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j, equal = i + run, j + run, equal + run
         if run == n:
             return i, j, equal
-        for size in range(1, EDIT + 1):
-            steps = [(size, size), *((size, k) for k in range(size)), *((k, size) for k in range(size))]
-            step = next(((s, t) for s, t in steps if len(a) >= i + s + RESUME and len(b) >= j + t + RESUME
-                         and (a[i + s:i + s + RESUME] == b[j + t:j + t + RESUME]).all()), None)
-            if step:
-                i, j = i + step[0], j + step[1]
-                break
-        else:
+        near_a, near_b = (x[at:at + EDIT + RESUME].tobytes() for x, at in ((a, i), (b, j)))
+        size = a.itemsize
+        step = next(((s, t) for s, t in EDITS if len(near_a) >= size * (s + RESUME) and len(near_b) >= size * (t + RESUME)
+                     and near_a[size * s:size * (s + RESUME)] == near_b[size * t:size * (t + RESUME)]), None)
+        if not step:
             return i, j, equal
+        i, j = i + step[0], j + step[1]
 
 
 def align(a: np.ndarray, b: np.ndarray, places: list[int], source_places: list[int]) -> list[tuple[int, int, int, int, int]]:
@@ -314,6 +319,22 @@ def open_runs(anchored: DataFrame, found: DataFrame, min_words: int) -> DataFram
     return places.join(cuts, "doc_id", "left").mapInArrow(run, "doc_id long, starts array<int>")
 
 
+def fewest(tied: DataFrame, words: int) -> DataFrame:
+    """Of the ties of whole runs, a few whose runs cover the same words of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "doc_id"):
+            doc, place = table["doc_id"].to_numpy(), table["place"].to_numpy().astype(np.int64)
+            kept, i = [], 0
+            while i < len(doc):
+                kept.append(i)
+                # The last run that touches this one, or the next beyond it.
+                last = int(np.searchsorted(doc, doc[i], "right"))
+                i = max(i + 1, i + int(np.searchsorted(place[i:last], place[i] + words, "right")) - 1)
+            yield from table.take(pa.array(kept)).to_batches()
+
+    return tied.repartition("doc_id").sortWithinPartitions("doc_id", "place").mapInArrow(run, tied.schema)
+
+
 def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
     """Ties, as from `ties`, of the runs at the given starts to the first document that
     has the same run."""
@@ -348,7 +369,7 @@ def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
 
     source = materialize(docs.where("doc_id is not null").mapInArrow(held, schema).groupBy("run").agg(
         F.min(F.struct("doc_id", "place")).alias("first")).selectExpr("run", "first.doc_id source", "first.place source_place"))
-    return runs.join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place")
+    return fewest(runs.join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place"), min_words)
 
 
 def passages_along(docs: DataFrame, tied: DataFrame, min_words: int) -> DataFrame:
@@ -397,14 +418,16 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     All columns of `docs` come back; only text changes.
     """
-    cuts = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set(F.struct("start_word", "end_word")).alias("_cuts"))
     columns, schema = docs.columns, docs.schema
+    # A name that no column of the documents has.
+    own = "cuts_" + "_" * max(map(len, columns))
+    cuts = passages.groupBy(F.col("doc_id").alias(f"{own}id")).agg(F.collect_set(F.struct("start_word", "end_word")).alias(own))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 w, texts, keep = Words(part["text"]), part["text"].to_pylist(), []
-                for row, ranges in enumerate(part["_cuts"].to_pylist()):
+                for row, ranges in enumerate(part[own].to_pylist()):
                     a, b = int(w.first[row]), int(w.first[row + 1])
                     if ranges:
                         left = np.ones(b - a, bool)
@@ -423,4 +446,4 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out = part.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
                 yield out.take(pa.array(keep, pa.int64()))
 
-    return docs.join(cuts, docs["doc_id"] == F.col("_cut_id"), "left").select(*[docs[c] for c in columns], "_cuts").mapInArrow(run, schema)
+    return docs.join(cuts, docs["doc_id"] == F.col(f"{own}id"), "left").select(*[docs[c] for c in columns], own).mapInArrow(run, schema)
