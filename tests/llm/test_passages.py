@@ -58,13 +58,13 @@ def test_evenly_spread_edits_are_found(spark):
 
 
 def test_nearly_all_short_passages_with_many_edits_are_found(spark):
-    """The shortest passages with the most edits that may count: every fifth word changed."""
+    """Every fifth word changed, the most that may count; the 44 words between the outer edits are left."""
     rows = []
     for k in range(200):
         passage = [f"p{k}.{i}" for i in range(50)]
         edited = [f"new{k}.{i}" if i % 5 == 2 else w for i, w in enumerate(passage)]
         rows += [(k, " ".join(passage + [f"a{k}.{i}" for i in range(60)])), (1000 + k, " ".join([f"b{k}.{i}" for i in range(60)] + edited))]
-    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=46)
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=44)
     assert len({r["doc_id"] for r in got.collect()}) >= 0.9 * 200
 
 
