@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustpanel.llm import packing, passages, queries, repetition, similar_texts
 from trustpanel.llm.words import filter_texts
@@ -38,9 +39,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id belong to no group and stay.
+    """
     groups = similar_texts.similar_text_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    again = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not again.isEmpty():
+        row = F.struct(*docs.columns)
+        one = kept.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64(*docs.columns)).alias("row")).select("row.*")
+        kept = kept.join(again, "doc_id", "left_anti").unionByName(one)
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +59,11 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize and place the texts in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), tokens=False,
-                                  remembered=100_000, keep_tables=False)
+    """Tokenize the texts and place their tokens in training sequences.
+
+    A sequence is the ids of all rows with its sequence_id, in the order of their offsets.
+    """
+    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), remembered=100_000, keep_tables=False)
 
 
 STAGES = [
