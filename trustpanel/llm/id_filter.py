@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
-def remainders(ids: DataFrame, column: str = "doc_id") -> np.ndarray:
-    """The filter's bits for the numbers in a column."""
-    place = F.pmod(F.col(column), F.lit(BITS)) + 1
+def remainders(ids: DataFrame, column: str = "doc_id", bits: int = BITS) -> np.ndarray:
+    """The filter's bits, a power of two, for the numbers in a column."""
+    place = F.pmod(F.col(column), F.lit(bits)) + 1
     found = ids.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    table = np.zeros(BITS // 8, np.uint8)
+    table = np.zeros(bits // 8, np.uint8)
     for row in found:
         part = np.frombuffer(row["bits"], np.uint8)
         table[(row["bucket"] - 1) * len(part):row["bucket"] * len(part)] = part
@@ -27,7 +27,7 @@ def remainders(ids: DataFrame, column: str = "doc_id") -> np.ndarray:
 
 def may_occur(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each 64-bit number may be among those that `remainders` was given."""
-    place = values & (BITS - 1)
+    place = values & (8 * len(table) - 1)
     return table[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
 

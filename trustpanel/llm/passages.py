@@ -2,7 +2,7 @@
 
 1. A seed is two runs of 3 words with up to 2 words between them. So two texts have three
    seeds in common around every single word that is changed, added or left out, if 4 equal
-   words stand on both sides. A seed's own hash decides whether it is kept, one in five is,
+   words stand on both sides. A seed's own hash decides whether it is kept, one in six is,
    so both texts keep the same ones.
 2. A seed found in several documents ties each of them to an earlier one. A task ties the
    documents it reads itself and hands on the first of them, so that a seed of very many
@@ -38,7 +38,9 @@ MIN_WORDS = 50
 # Words of half a seed and of both halves, and most words between the halves.
 HALF_SEED, SEED_WORDS, MAX_GAP = 3, 6, 2
 # One seed in so many is kept.
-ONE_IN = 5
+ONE_IN = 6
+# Bits of the filter for anchors: 16 MB.
+ANCHOR_BITS = 1 << 27
 # Seeds that a task combines at once.
 COMBINED = 1 << 20
 # A chain pays this share of a word for each word that a gap spans, so seeds up to 60 words
@@ -185,6 +187,27 @@ def chain(places: np.ndarray, source_places: np.ndarray) -> list[list[int]]:
     return out
 
 
+def leading(found: list[list[int]]) -> list[int]:
+    """Numbers of the chains of one document that lead somewhere where others do not.
+
+    Copies of one passage in several sources give a chain each. Of those, one that has no
+    more ties than another chain around all its places would only find the same words again.
+    """
+    best: dict[int, int] = {}
+    kept = []
+    for i in sorted(range(len(found)), key=lambda i: -len(found[i])):
+        places = np.array(found[i])
+        cells = np.arange(places[0] // THIN, places[-1] // THIN + 1)
+        near = (np.searchsorted(places, cells * THIN + THIN + MIN_WORDS) - np.searchsorted(places, cells * THIN - MIN_WORDS)).tolist()
+        if any(best.get(c, 0) < n for c, n in zip(cells.tolist(), near)):
+            kept.append(i)
+            low = places[0] // THIN - MIN_WORDS // THIN
+            for c in range(low, places[-1] // THIN + MIN_WORDS // THIN + 1):
+                n = near[min(max(c - int(cells[0]), 0), len(near) - 1)]
+                best[c] = max(best.get(c, 0), n)
+    return kept
+
+
 def chains(tied: DataFrame) -> DataFrame:
     """The chains of each pair of documents, with the word ranges to read around them."""
     low = lambda p: max(0, p - MARGIN) // GRID * GRID
@@ -205,6 +228,10 @@ def chains(tied: DataFrame) -> DataFrame:
                 for path in chain(x[a:b], y[a:b]) if b - a > 1 else [[0]]:
                     p, q = x[a:b][path].tolist(), y[a:b][path].tolist()
                     rows.append((int(doc[a]), low(p[0]), high(p[-1]), int(source[a]), low(q[0]), high(q[-1]), p, q))
+            of_doc: dict[int, list[int]] = {}
+            for i, r in enumerate(rows):
+                of_doc.setdefault(r[0], []).append(i)
+            rows = [rows[of[i]] for of in of_doc.values() for i in leading([rows[i][6] for i in of])]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
@@ -271,7 +298,7 @@ def align(a: np.ndarray, b: np.ndarray, places: list[int], source_places: list[i
 def join_stretches(stretches: list[tuple[int, int, int, int, int]], min_words: int) -> list[tuple[int, int, int, int, int]]:
     """The passages that the stretches of one chain form, the gaps between them included:
     from each stretch on the longest one that has `min_words` words and enough equal ones."""
-    if not stretches:
+    if not stretches or stretches[-1][1] - stretches[0][0] < min_words:
         return []
     start, end, source_start, source_end, equal = np.array(stretches).T
     # Words of the source that two neighbours both use count once.
@@ -339,11 +366,12 @@ def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
     """Ties, as from `ties`, of the runs at the given starts to the first document that
     has the same run."""
     schema = "run long, doc_id long, place int"
+    before = min_words - min_words // 2
 
-    def rows(part: pa.RecordBatch, w: Words, first: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+    def rows(part: pa.RecordBatch, w: Words, first: np.ndarray, value: np.ndarray, place: np.ndarray | None = None) -> pa.RecordBatch:
         text = w.text[first]
         return pa.RecordBatch.from_pydict({"run": pa.array(value.view(np.int64)), "doc_id": part["doc_id"].take(pa.array(text)),
-                                           "place": pa.array((first - w.first[text]).astype(np.int32))})
+                                           "place": pa.array((first - w.first[text] if place is None else place).astype(np.int32))})
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -355,21 +383,32 @@ def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
                     at = a + np.array(starts, np.int64)
                     wanted[at[at < b]] = True
                 yield rows(part, w, first[wanted[first]], value[wanted[first]])
+                # The anchors in these runs, with the place -1.
+                first, value = anchors(w, min_words)
+                near = running(wanted)
+                kept = near[first + 1] > near[np.maximum(first - before, 0)]
+                yield rows(part, w, first[kept], value[kept], np.full(int(kept.sum()), -1))
 
     runs = materialize(likely_rows(docs, opened).join(opened, "doc_id").select("doc_id", "text", "starts").mapInArrow(asked, schema))
-    table = remainders(runs, "run")
+    # Another text with such a run has its anchor too; anchors are few, so their filter is sharp.
+    anchored, table = remainders(runs.where("place < 0"), "run", ANCHOR_BITS), remainders(runs.where("place >= 0"), "run")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 w = Words(part["text"], LOWER)
+                first, value = anchors(w, min_words)
+                first = first[may_occur(anchored, value.view(np.int64))]
+                step = np.bincount(np.maximum(first - before, 0), minlength=len(w.hash) + 1) - np.bincount(first + 1, minlength=len(w.hash) + 1)
+                near = np.cumsum(step) > 0
                 first, value = w.grams(min_words)
-                maybe = may_occur(table, value.view(np.int64))
+                maybe = np.flatnonzero(near[first])
+                maybe = maybe[may_occur(table, value[maybe].view(np.int64))]
                 yield rows(part, w, first[maybe], value[maybe])
 
     source = materialize(docs.where("doc_id is not null").mapInArrow(held, schema).groupBy("run").agg(
         F.min(F.struct("doc_id", "place")).alias("first")).selectExpr("run", "first.doc_id source", "first.place source_place"))
-    return fewest(runs.join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place"), min_words)
+    return fewest(runs.where("place >= 0").join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place"), min_words)
 
 
 def passages_along(docs: DataFrame, tied: DataFrame, min_words: int) -> DataFrame:
