@@ -42,7 +42,7 @@ ONE_IN = 6
 # Bits of the filter for anchors: 16 MB.
 ANCHOR_BITS = 1 << 27
 # Seeds that a task combines at once.
-COMBINED = 1 << 20
+COMBINED = 1 << 18
 # A chain pays this share of a word for each word that a gap spans, so seeds up to 60 words
 # apart belong together.
 GAP_COST = 0.05
