@@ -18,12 +18,13 @@ from trustpanel.llm.token_counts import count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = ["", "a", " a", "  a", "a  ", "a\n\n b", "a \n b\t\tc", "<|endoftext|>x <|endoftext|><|ENDOFTEXT|>", "it's I'LL 've", " 12 ³ ½ x²", "日本語 𐐀 e\u0301",
-       "a\0b", "\xa0x \u3000 y", "aaaaaaaaaaaaaaaaaaaa", "\x1c\x1d x\x85y", "ΑΣ ΌΣΟΣ İI", "ﬁ Å", "a,.b ,c. d_, e!!, 1,5.", "\r\n"]
+       "a\0b", "\xa0x \u3000 y", "aaaaaaaaaaaaaaaaaaaa", "\x1c\x1d x\x85y", "ΑΣ ΌΣΟΣ İI", "ﬁ Å", "a,.b ,c. d_, e!!, 1,5.", "\r\n", "\n\n\x1ca", "a,\x1f.", "x" * 5000 + "ing" * 3000]
 
 
 def texts():
     rng = random.Random(1)
-    return ODD + ["".join(rng.choice("abcdeéth in  \n.,'s=-0123ß日<EÉ_") for _ in range(rng.randrange(1, 60))) for _ in range(2000)]
+    signs = ["".join(rng.choice("ab ,.\n\t\r\x0b\x1c\x1d\x1e\x1f\x85\xa0\x00") for _ in range(rng.randrange(1, 12))) for _ in range(20000)]
+    return ODD + signs + ["".join(rng.choice("abcdeéth in  \n.,'s=-0123ß日<EÉ_") for _ in range(rng.randrange(1, 60))) for _ in range(2000)]
 
 
 @pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", ByteLevelCodec), ("word_bpe_49k.json", LowerCaseCodec)])

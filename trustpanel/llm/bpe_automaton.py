@@ -6,7 +6,13 @@ their target that lacks the arc `right`, and an arc for the merged token takes t
 place of the two steps. A path that spells a word is then the word's encoding, and the
 only one. Copies are not written out, as states times arcs would be billions: a state
 keeps what its gadget took away, and whether it has an arc follows from the gadgets'
-order; answers are kept in a table. Decoding emits the arcs' labels.
+order.
+
+Words are read byte by byte through a transition table, whose entries are worked out when
+first needed. A state of the table tells which tokens may end where the reading stands.
+Each beginning of a word has one encoding, so just one of them has an arc from the last
+token before it. The last tokens, followed back from the word's end, are its encoding.
+Decoding emits the arcs' labels.
 """
 
 from __future__ import annotations
@@ -27,17 +33,16 @@ from .words import chunks
 
 # How the byte-level tokenizer family cuts a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# White space that stands before more white space, or doubled at the end: one word.
-EXTRA_SPACE = re.compile(r"(\s+(?=\s\S)|\s{2,}\Z)")
+# White space that stands before more white space, or doubled at the end: one word. Unlike
+# here, the separators U+001C to U+001F are white space to Python's own expressions.
+EXTRA_SPACE = re.compile(r"([^\S\x1c-\x1f]+(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|[^\S\x1c-\x1f]{2,}\Z)")
 # A comma or point next to another sign, or after white space.
-SIGNS = re.compile(r"[,.](?:[^\w\s]|_)|(?:\W|_)[,.]")
+SIGNS = re.compile(r"[,.](?:[^\w\s]|[_\x1c-\x1f])|(?:\W|_)[,.]")
 # Beyond this letter, Unicode versions differ on what is a letter, so the library cuts.
 LATIN = "\u024f"
 _library_cut = ByteLevel(add_prefix_space=False, use_regex=True)
 # Pieces of text whose encodings a worker remembers at once.
 CACHE_PIECES = 300_000
-# Bytes of a word looked at together to find the tokens that may come next.
-VIEW = 6
 # Ends a word's last symbol in vocabularies that mark it; no UTF-8 text has this byte.
 WORD_END = b"\xff"
 
@@ -53,9 +58,9 @@ def byte_letters() -> dict[str, int]:
 
 
 class PieceTable(dict):
-    """What a function gives for pieces of text, for as many as fit."""
+    """What a function gives for pieces of text or other keys, for as many as fit."""
 
-    def __init__(self, make: Callable[[str], object], limit: int = CACHE_PIECES):
+    def __init__(self, make: Callable, limit: int = CACHE_PIECES):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -66,8 +71,27 @@ class PieceTable(dict):
         return value
 
 
+class State(dict):
+    """A state of the transition table: the next state for each byte met here so far.
+
+    read is the longest end of the bytes so far that some token begins with or equals;
+    tokens are those that end here, with their lengths, longest first.
+    """
+
+    __slots__ = ("automaton", "read", "tokens")
+
+    def __init__(self, automaton: Automaton, read: bytes):
+        super().__init__()
+        self.automaton, self.read = automaton, read
+        self.tokens = [(automaton.numbers[read[k:]], len(read) - k) for k in range(len(read)) if read[k:] in automaton.numbers]
+
+    def __missing__(self, byte: int) -> State:
+        state = self[byte] = self.automaton.state_after(self.read + bytes((byte,)))
+        return state
+
+
 class Automaton:
-    """labels: the bytes of each token; encode() walks the arcs over a word's bytes."""
+    """labels: the bytes of each token; encode() follows the transition table over a word's bytes."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list, word_end: str = ""):
         letters = byte_letters()
@@ -85,8 +109,6 @@ class Automaton:
         # The gadget that made each token, as (its rank, left, right), and each pair's rank.
         self.made: dict[int, tuple[int, int, int]] = {}
         self.taken: dict[tuple[int, int], int] = {}
-        # The arcs looked up so far, by state (the last token, -1 at the start).
-        self.arcs: dict[int, dict[int, bool]] = {}
         for rank, pair in enumerate(merges):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             a, b, whole = vocabulary[left], vocabulary[right], vocabulary[left + right]
@@ -96,16 +118,19 @@ class Automaton:
             self.taken[a, b] = rank
         single = {n: s for n, s in self.labels.items() if len(s.removesuffix(WORD_END)) == 1}
         self.numbers = {s: n for n, s in self.labels.items() if n in self.made or n in single}
-        # The longest token that begins with the same VIEW bytes.
-        self.reach: dict[bytes, int] = {}
-        for spelled in self.numbers:
-            if len(spelled) > VIEW:
-                self.reach[spelled[:VIEW]] = max(self.reach.get(spelled[:VIEW], 0), len(spelled))
-        self.views = PieceTable(self._candidates, CACHE_PIECES // 3)
-
-    def _candidates(self, view: bytes) -> list[tuple[int, int]]:
-        """The tokens that a view begins with and their lengths, longest first."""
-        return [(self.numbers[view[:n]], n) for n in range(len(view), 0, -1) if view[:n] in self.numbers]
+        # What tokens begin with; the table has at most one state for each.
+        self.begun = {spelled[:n] for spelled in self.numbers for n in range(1, len(spelled) + 1)}
+        self.states: dict[bytes, State] = {}
+        self.start = self.state_after(b"")
+        # Whether there is an arc, by the state's token and the next one as one number.
+        self.arcs = PieceTable(lambda pair: self.follows(pair >> 32, pair & 0xFFFFFFFF))
+
+    def state_after(self, read: bytes) -> State:
+        while read and read not in self.begun:
+            read = read[1:]
+        if read not in self.states:
+            self.states[read] = State(self, read)
+        return self.states[read]
 
     def follows(self, a: int, b: int) -> bool:
         """Whether the state after token a has an arc for token b."""
@@ -124,46 +149,27 @@ class Automaton:
             else:
                 return True
 
-    def _choices(self, word: bytes, at: int) -> list[tuple[int, int]]:
-        view = word[at:at + VIEW]
-        long = self.reach.get(view)
-        if long is None:
-            return self.views[view]
-        return [(self.numbers[word[at:at + n]], n) for n in range(min(long, len(word) - at), VIEW, -1)
-                if word[at:at + n] in self.numbers] + self.views[view]
-
     def encode(self, word: bytes) -> list[int]:
         """Token numbers of a word that was split off before merging."""
         token = self.numbers.get(word)
         if token is not None:
             return [token]
-        end, at, last, arcs = len(word), 0, -1, self.arcs
-        path, ways, dead = [], [], set()
-        way = iter(self._choices(word, 0))
-        while at < end:
-            open_arcs = arcs.get(last)
-            if open_arcs is None:
-                open_arcs = arcs[last] = {}
-            for token, size in way:
-                known = open_arcs.get(token)
-                if known is None:
-                    known = open_arcs[token] = last < 0 or self.follows(last, token)
-                if known and at + size not in dead:
-                    ways.append((at, way))
-                    path.append(token)
-                    last = token
-                    at += size
-                    way = iter(self._choices(word, at))
+        # The last token of each beginning of the word, -1 for the empty one.
+        state, last, arcs = self.start, [-1], self.arcs
+        for end, byte in enumerate(word, 1):
+            state = state[byte]
+            for token, size in state.tokens:
+                before = last[end - size]
+                if before < 0 or arcs[before << 32 | token]:
+                    last.append(token)
                     break
             else:
-                # Each prefix has one encoding, so a place without a way on stays so.
-                if not path:
-                    raise ValueError(f"no encoding for {word!r}")
-                dead.add(at)
-                path.pop()
-                last = path[-1] if path else -1
-                at, way = ways.pop()
-        return path
+                raise ValueError(f"no encoding for {word!r}")
+        at, path = len(word), []
+        while at:
+            path.append(last[at])
+            at -= len(self.labels[last[at]])
+        return path[::-1]
 
 
 def _signs_apart(text: str, mark: str) -> str:
