@@ -5,7 +5,7 @@ page is that of the latest earlier full response for the same canonical URL. Thi
 finds it by an as-of join, checks that the validators agree, and merges the headers that
 a 304 response may update.
 
-A URL can have a large share of all captures, so its history is cut into time slots.
+A URL can have a large share of all captures, so its history is cut into hours.
 Within a slot a running value finds the last response; a slot without an earlier one
 takes it from the latest slot before that has one, from a table of one row per URL and
 slot. Only record ids and validators take part in this; headers join at the end.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 FIXED_HEADERS = ["connection", "content-encoding", "content-length", "content-range", "content-type",
                  "keep-alive", "trailer", "transfer-encoding", "upgrade"]
 # Query parameters that name a visitor's way to a page, not the page.
-TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid|sessionid|phpsessid|jsessionid)="
+TRACKING = r"(utm_[a-z]+|fbclid|gclid|sessionid|phpsessid|jsessionid)="
 
 
 def canonical_url(url: Column) -> Column:
@@ -38,6 +38,11 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda h: F.lower(h["name"]) == name), F.lit(0))["value"]
 
 
+def entity_tag(headers: Column) -> Column:
+    """The ETag without its mark for weak ones, as not-modified checks compare them."""
+    return F.regexp_replace(F.trim(header(headers, "etag")), "^W/", "")
+
+
 def merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, those that the 304 response may update replaced by its own."""
     fresh = F.filter(F.coalesce(fresh, F.array().cast("array<struct<name:string,value:string>>")), lambda h: ~F.lower(h["name"]).isin(FIXED_HEADERS))
@@ -45,7 +50,7 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     return F.concat(F.filter(stored, lambda h: ~F.coalesce(F.array_contains(names, F.lower(h["name"])), F.lit(False))), fresh)
 
 
-def resolve_revisits(captures: DataFrame, slot: str = "month") -> DataFrame:
+def resolve_revisits(captures: DataFrame, slot: str = "hour") -> DataFrame:
     """One row for each revisit record: record_id, url, captured_at, response_id,
     response_at, outcome, headers.
 
@@ -60,7 +65,7 @@ def resolve_revisits(captures: DataFrame, slot: str = "month") -> DataFrame:
     events = captures.select(
         "record_id", "url", "captured_at", kind.alias("is_response"), canonical_url(F.col("url")).alias("page"),
         F.date_trunc(slot, "captured_at").alias("slot"),
-        F.struct("captured_at", "record_id", header(F.col("headers"), "etag").alias("etag"),
+        F.struct("captured_at", "record_id", entity_tag(F.col("headers")).alias("etag"),
                  header(F.col("headers"), "last-modified").alias("modified"), "payload_digest").alias("seen"))
     known = events.where("is_response is not null and page is not null and captured_at is not null")
     # Revisits sort before responses of the same moment, which are not earlier.
