@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .words import lean
+
 # The filter takes one bit for each remainder of an id: 2 MB at most, however many ids.
 BITS = 1 << 24
 
@@ -44,4 +46,4 @@ def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(may_occur(table, batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False))))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(lean(run), docs.schema)

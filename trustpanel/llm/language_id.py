@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import chunks, running, utf8
+from .words import chunks, lean, running, utf8
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -156,4 +156,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "lang_pred": pa.array(np.where(has_letter, names[p.argmax(axis=1)], UNKNOWN), pa.string()),
                     "score": pa.array(np.where(has_letter, p.max(axis=1), 0.0))})
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, SCHEMA)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(lean(run), SCHEMA)

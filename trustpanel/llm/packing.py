@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trustpanel.session import materialize
 
 from .bpe_automaton import CACHE_PIECES, LowerCaseCodec, codec_for, forget_codecs
-from .words import chunks
+from .words import chunks, lean
 
 LENGTH = 2048
 END = struct.pack("<I", 0)
@@ -135,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
         if rows:
             yield flush(rows, ids, following)[0]
 
-    placed = materialize(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, schema))
+    placed = materialize(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(lean(run), schema))
     moving = placed.where("open and offset = 0").select(
         F.shiftright("sequence_id", 32).alias("team"), "fill",
         F.array(F.struct(F.col("sequence_id").alias("sequence"), F.lit(0).cast("long").alias("shift"))).alias("members"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from trustpanel.session import materialize
 
 from .id_filter import likely_rows, may_occur, remainders
-from .words import LOWER, Words, chunks, mix, running, whole_groups
+from .words import LOWER, Words, chunks, lean, mix, running, whole_groups
 
 MIN_WORDS = 50
 # Words of half a seed and of both halves, and most words between the halves.
@@ -141,8 +141,8 @@ def ties(docs: DataFrame, find: Callable[[Words], tuple[np.ndarray, np.ndarray]]
             yield from given.to_batches()
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[tied], doc[first], place[tied], place[first])], given.column_names)
 
-    return docs.where("doc_id is not null").mapInArrow(read, TIES).repartition("key").sortWithinPartitions("key") \
-        .mapInArrow(meet, "doc_id long, source long, place int, source_place int")
+    return docs.where("doc_id is not null").mapInArrow(lean(read), TIES).repartition("key").sortWithinPartitions("key") \
+        .mapInArrow(lean(meet), "doc_id long, source long, place int, source_place int")
 
 
 def chain(places: np.ndarray, source_places: np.ndarray) -> list[list[int]]:
@@ -255,7 +255,7 @@ def word_ranges(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # The grid keeps the distinct ranges of one document few, however many ask for them.
     ranges = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    return likely_rows(docs, wanted).join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, low int, high int, words binary")
+    return likely_rows(docs, wanted).join(ranges, "doc_id").select("doc_id", "text", "ranges").mapInArrow(lean(run), "doc_id long, low int, high int, words binary")
 
 
 def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -343,7 +343,7 @@ def open_runs(anchored: DataFrame, found: DataFrame, min_words: int) -> DataFram
 
     places = anchored.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("cuts"))
-    return places.join(cuts, "doc_id", "left").mapInArrow(run, "doc_id long, starts array<int>")
+    return places.join(cuts, "doc_id", "left").mapInArrow(lean(run), "doc_id long, starts array<int>")
 
 
 def fewest(tied: DataFrame, words: int) -> DataFrame:
@@ -359,7 +359,7 @@ def fewest(tied: DataFrame, words: int) -> DataFrame:
                 i = max(i + 1, i + int(np.searchsorted(place[i:last], place[i] + words, "right")) - 1)
             yield from table.take(pa.array(kept)).to_batches()
 
-    return tied.repartition("doc_id").sortWithinPartitions("doc_id", "place").mapInArrow(run, tied.schema)
+    return tied.repartition("doc_id").sortWithinPartitions("doc_id", "place").mapInArrow(lean(run), tied.schema)
 
 
 def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
@@ -389,7 +389,7 @@ def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
                 kept = near[first + 1] > near[np.maximum(first - before, 0)]
                 yield rows(part, w, first[kept], value[kept], np.full(int(kept.sum()), -1))
 
-    runs = materialize(likely_rows(docs, opened).join(opened, "doc_id").select("doc_id", "text", "starts").mapInArrow(asked, schema))
+    runs = materialize(likely_rows(docs, opened).join(opened, "doc_id").select("doc_id", "text", "starts").mapInArrow(lean(asked), schema))
     # Another text with such a run has its anchor too; anchors are few, so their filter is sharp.
     anchored, table = remainders(runs.where("place < 0"), "run", ANCHOR_BITS), remainders(runs.where("place >= 0"), "run")
 
@@ -406,7 +406,7 @@ def run_ties(docs: DataFrame, opened: DataFrame, min_words: int) -> DataFrame:
                 maybe = maybe[may_occur(table, value[maybe].view(np.int64))]
                 yield rows(part, w, first[maybe], value[maybe])
 
-    source = materialize(docs.where("doc_id is not null").mapInArrow(held, schema).groupBy("run").agg(
+    source = materialize(docs.where("doc_id is not null").mapInArrow(lean(held), schema).groupBy("run").agg(
         F.min(F.struct("doc_id", "place")).alias("first")).selectExpr("run", "first.doc_id source", "first.place source_place"))
     return fewest(runs.where("place >= 0").join(source, "run").where("doc_id > source").select("doc_id", "source", "place", "source_place"), min_words)
 
@@ -432,7 +432,7 @@ def passages_along(docs: DataFrame, tied: DataFrame, min_words: int) -> DataFram
                     pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
                     [f.split()[0] for f in PASSAGES.split(", ")])
 
-    return pairs.mapInArrow(run, PASSAGES).distinct()
+    return pairs.mapInArrow(lean(run), PASSAGES).distinct()
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -485,4 +485,4 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out = part.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
                 yield out.take(pa.array(keep, pa.int64()))
 
-    return docs.join(cuts, docs["doc_id"] == F.col(f"{own}id"), "left").select(*[docs[c] for c in columns], own).mapInArrow(run, schema)
+    return docs.join(cuts, docs["doc_id"] == F.col(f"{own}id"), "left").select(*[docs[c] for c in columns], own).mapInArrow(lean(run), schema)

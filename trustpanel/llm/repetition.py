@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .words import Words, chunks, mix, repeated, running
+from .words import Words, chunks, lean, mix, repeated, running
 
 # Largest share of a text's word characters that may lie in n-grams of each length that
 # occur more than once in it, the first occurrence included. Chance repeats long n-grams
@@ -85,4 +85,4 @@ def repetition_report(docs: DataFrame) -> DataFrame:
                 found = measure(part["text"])
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], **{k: pa.array(v) for k, v in found.items()}})
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, SCHEMA)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(lean(run), SCHEMA)

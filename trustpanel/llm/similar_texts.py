@@ -26,7 +26,7 @@ from trustpanel.operators.components import components
 from trustpanel.session import materialize
 
 from .id_filter import likely_rows
-from .words import LOWER, Words, chunks, mix
+from .words import LOWER, Words, chunks, lean, mix
 
 SHINGLE = 5
 PERCENT = 80
@@ -88,7 +88,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 "digest_a": pa.array(digest[0].view(np.int64)), "digest_b": pa.array(digest[1].view(np.int64)),
                 "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))})
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
+    return docs.mapInArrow(lean(run), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
 
 
 def links_in_tile(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -146,7 +146,7 @@ def _family_sets(docs: DataFrame, families: DataFrame) -> DataFrame:
 
     families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     return likely_rows(docs, families).join(families, "doc_id") \
-        .select("doc_id", "family", "text").mapInArrow(run, "doc_id long, family long, size long, shingles binary")
+        .select("doc_id", "family", "text").mapInArrow(lean(run), "doc_id long, family long, size long, shingles binary")
 
 
 def _tiles(sets: DataFrame) -> DataFrame:

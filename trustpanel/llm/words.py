@@ -173,6 +173,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def lean(run: Callable) -> Callable:
+    """The task function, after which the Python worker gives up memory that nothing uses.
+
+    Workers wait for their next task beside the executor's other work, and Arrow keeps what
+    a task has freed: about as much as the worker's own code takes.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text a function over several texts wants kept, with all columns.
 
@@ -183,4 +196,4 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> Dat
             for part in chunks(batch):
                 yield part.filter(pa.array(keep(part["text"]), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(lean(run), docs.schema)
