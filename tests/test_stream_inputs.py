@@ -1,6 +1,9 @@
 """Streams over folders of part files, and index lines that wait for their header."""
 
 import os
+import shutil
+
+import pytest
 
 from trustpanel.functions import constants as C
 from trustpanel.streaming import jobs as streams
@@ -24,3 +27,18 @@ def test_lines_before_their_header_count_once(spark, scratch):
     for i, rows in enumerate(batches):
         streams.ingest_index_lines(log, spark.createDataFrame(rows, streams.LINE_SCHEMA), i)
     assert log.read("rows", streams.ROW_SCHEMA).count() == 6
+
+
+@pytest.mark.parametrize("job, table", [
+    (streams.stream_landing_monitor, "raw_listing"), (streams.stream_fetch_health, "fetch_log"),
+    (streams.stream_index_rows, "index_lines"), (streams.stream_classification, "index_lines"),
+    (streams.stream_failed_filings, "raw_texts"), (streams.stream_loan_panel, "raw_texts")])
+def test_files_that_landed_together_share_a_batch(spark, data_dir, scratch, job, table):
+    for name in ("index_lines", "raw_listing", "raw_texts", "data_dictionary", "fetch_log"):
+        source = os.path.join(data_dir, "sf0.001", f"{name}.parquet")
+        if name == table:
+            spark.read.parquet(source).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            shutil.copy(source, scratch)
+    assert job(spark, scratch, f"{scratch}/out").count() > 0
+    assert [n for n in os.listdir(f"{scratch}/out/checkpoint/commits") if n.isdigit()] == ["0"]

@@ -27,6 +27,12 @@ def write_parts(table, dst: str, name: str, parts: int, first: int = 0) -> None:
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(dst, f"{name}-{i}.parquet"))
 
 
+@pytest.fixture(autouse=True)
+def one_file_batches(monkeypatch):
+    """Each file is a micro-batch of its own, so that results build up over several."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def source(data_dir):
     return os.path.join(data_dir, "sf0.01")

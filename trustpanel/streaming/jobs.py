@@ -1,10 +1,10 @@
 """Streaming jobs: the inputs read as unbounded streams of files.
 
-Each job reads a table folder as a file stream (one Parquet file per landed
-batch in production), keeps its progress in a checkpoint folder and can be
-stopped and restarted at any point. The (spark, tables) functions run the
-stream over what is available now, wait for it to finish and return the
-job's current result.
+Each job reads a table folder as a file stream, keeps its progress in a
+checkpoint folder and can be stopped and restarted at any point. A micro-batch
+takes all files that have landed since the last one, up to `BATCH_BYTES`. The
+(spark, tables) functions run the stream over what is available now, wait for
+it to finish and return the job's current result.
 """
 
 from __future__ import annotations
@@ -45,11 +45,16 @@ FLAG_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField
 CIK_SCHEMA = T.StructType([T.StructField("cik", T.StringType())])
 
 
-def stream_of(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# A micro-batch has a fixed cost, whatever it holds, so many small files are taken together.
+# A backlog beyond this size is worked off in several batches, each kept once it is done.
+BATCH_BYTES = 16 << 30
+
+
+def stream_of(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table read as a stream of its Parquet files: files named after the table in the
     folder, or the part files of folders named after it."""
     return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{tables}/{name}*.parquet"))
+            .option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{tables}/{name}*.parquet"))
 
 
 def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
