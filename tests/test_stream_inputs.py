@@ -42,3 +42,12 @@ def test_files_that_landed_together_share_a_batch(spark, data_dir, scratch, job,
             shutil.copy(source, scratch)
     assert job(spark, scratch, f"{scratch}/out").count() > 0
     assert [n for n in os.listdir(f"{scratch}/out/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_only_a_finished_last_batch_is_read(spark, scratch):
+    log = BatchLog(spark, scratch)
+    assert log.read_last("n", streams.CIK_SCHEMA).count() == 0
+    for i, cik in enumerate(["1", "2", "3"]):
+        log.write("n", spark.createDataFrame([(cik,)], streams.CIK_SCHEMA), i)
+    os.remove(f"{scratch}/n/batch_id=2/_SUCCESS")
+    assert [r["cik"] for r in log.read_last("n", streams.CIK_SCHEMA).collect()] == ["2"]

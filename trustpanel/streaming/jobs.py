@@ -107,9 +107,7 @@ def stream_fetch_health(spark: SparkSession, tables: str, output_dir: str | None
     schema = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                            T.StructField("purpose", T.StringType()), T.StructField("outcome", T.StringType()),
                            T.StructField("requests", T.LongType()), T.StructField("bytes", T.LongType())])
-    rows = log.read("hours", schema)
-    last = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, "batch_id", "left_semi").drop("batch_id")
+    return log.read_last("hours", schema)
 
 
 # ---------------------------------------------------------------- index lines

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trustpanel.sources.snapshots import exists
+from trustpanel.sources.snapshots import entries, exists
 
 
 class BatchLog:
@@ -32,6 +32,14 @@ class BatchLog:
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         return df if upto is None else df.where(F.col("batch_id") <= upto)
 
+    def read_last(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of the last batch that wrote `name`; earlier batches' files are not opened."""
+        written = [p.getName() for p in entries(self.spark, f"{self.folder}/{name}") if p.getName().startswith("batch_id=")]
+        done = [int(n.split("=")[1]) for n in written if exists(self.spark, f"{self.folder}/{name}/{n}/_SUCCESS")]
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/batch_id={max(done)}")
+
     def latest(self, name: str, schema: T.StructType, key: str, versions: str, upto: int | None = None) -> DataFrame:
         """Rows of `name` from the last batch that recorded each key in `versions` (key, batch_id)."""
         ver = self.read(versions, T.StructType([schema[key]]), upto)
