@@ -196,11 +196,11 @@ def stream_classification(spark: SparkSession, tables: str, output_dir: str | No
 def _panel_batch(log: BatchLog, texts: DataFrame, batch_id: int, index: Pipeline) -> None:
     """Parse the texts that landed in this batch, then rebuild the trusts whose inputs changed."""
     spark = texts.sparkSession
-    texts = materialize(texts)
     log.write("parsed", A.parse_texts(texts, index.dictionary), batch_id)
-    log.write("flags", D.marker_flags(texts), batch_id)
-    log.write("landed", texts.select("path", F.octet_length("text").cast("bigint").alias("length"),
-                                     F.lit(None).cast("timestamp_ntz").alias("modification_time")), batch_id)
+    # The texts themselves are not kept: one more scan gives all else that is needed of them.
+    seen = materialize(D.marker_flags(texts, keep=[F.octet_length("text").cast("bigint").alias("length")]))
+    log.write("flags", seen.drop("length"), batch_id)
+    log.write("landed", seen.select("path", "length", F.lit(None).cast("timestamp_ntz").alias("modification_time")), batch_id)
     parsed_schema = spark.read.parquet(f"{log.folder}/parsed/batch_id={batch_id}").schema
     landed = log.read("landed", T.StructType.fromDDL(SCHEMAS["raw_listing"]), batch_id).drop("batch_id")
     inputs = dataclasses.replace(index.inputs, raw_listing=landed)
