@@ -156,10 +156,12 @@ def stream_index_rows(spark: SparkSession, tables: str, output_dir: str | None =
 
 def _classify_batch(log: BatchLog, batch: DataFrame, batch_id: int, keywords=C.AUTO_KEYWORDS,
                     markers=C.CMBS_MARKERS) -> None:
+    # One scan of the batch; afterwards only its lines and the texts' flags are read.
+    batch = materialize(D.marker_flags(batch, markers, keep=["source_file", "line_no", "line"]))
     lines = batch.where(F.col("line").isNotNull()).select("source_file", "line_no", "line")
-    texts = batch.where(F.col("path").isNotNull()).select("path", "text")
+    texts = batch.where(F.col("path").isNotNull()).select("path", "nonempty", "has_marker")
     new_rows = ingest_index_lines(log, lines, batch_id)
-    log.write("flags", D.marker_flags(texts, markers), batch_id)
+    log.write("flags", texts, batch_id)
     touched = (D.without_auto_names(I.abs_rows(new_rows), keywords).select("cik")
                .unionByName(texts.select(X.cik_from_raw_path("path").alias("cik"))).distinct())
     touched = materialize(touched.where(F.col("cik").isNotNull()))
