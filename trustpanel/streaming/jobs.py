@@ -88,9 +88,7 @@ def stream_landing_monitor(spark: SparkSession, tables: str, output_dir: str | N
          f"{out}/checkpoint")
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("files", T.LongType()),
                            T.StructField("empty_files", T.LongType()), T.StructField("bytes", T.LongType())])
-    rows = log.read("days", schema)
-    last = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, "batch_id", "left_semi").drop("batch_id")
+    return log.read_last("days", schema)
 
 
 def stream_fetch_health(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
