@@ -127,10 +127,9 @@ def ingest_index_lines(log: BatchLog, lines: DataFrame, batch_id: int) -> DataFr
     layout = (log.read("layout", LAYOUT_SCHEMA, batch_id).groupBy("source_file")
               .agg(F.min("header_line").alias("h"), F.min("separator_line").alias("s"))
               .where(F.col("h") < F.col("s")).select("source_file", "s"))
-    earlier_rows = log.read("rows", ROW_SCHEMA, batch_id - 1).select("source_file", "line_no")
-    # Each batch writes all lines that still wait, so only the last one's count.
-    waiting = (log.read("waiting", LINE_SCHEMA, batch_id - 1).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-               .join(earlier_rows, ["source_file", "line_no"], "left_anti"))
+    # Each batch writes all lines that still wait, so only the last one's count. None of them
+    # is among the rows yet: a file's lines stop waiting together.
+    waiting = log.read("waiting", LINE_SCHEMA, batch_id - 1).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
     candidates = materialize(lines.unionByName(waiting).join(F.broadcast(layout), "source_file", "left"))
     data = candidates.where(F.col("s").isNotNull() & (F.col("line_no") > F.col("s"))
                             & (F.trim(F.regexp_replace("line", r"\s", " ")) != ""))
