@@ -55,3 +55,12 @@ def test_attention_spells_the_beginning(spark):
 
 def test_no_rows(spark):
     assert read_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_long_shared_beginnings_are_written_once(spark):
+    # Made-up turns: conversations 1 and 3 part at their last turn, 2 leaves them at the eleventh.
+    turns = [(conv, i, "user", f"{'other' if conv == 2 and i > 9 else 'same'} {i}") for conv in (1, 2, 3) for i in range(20)]
+    turns += [(conv, 20, "user", f"end {conv}") for conv in (1, 2, 3)]
+    formatted = format_conversations(spark.createDataFrame(turns, SCHEMA).coalesce(1))
+    written = [r["text"] for r in formatted.where("text is not null").collect()]
+    assert written.count(write_turn("user", "same 19")) == 1

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trustpanel.operators.ordering import with_position
+
 # A turn is written as "[INST] role [/INST] text </s>". Where these strings stand in a
 # role or text, a backslash goes before them, after any that they have already; a control
 # string of the template never follows a backslash.
@@ -29,9 +31,6 @@ _ESCAPE, _UNESCAPE = re.compile(rf"(\\*{CONTROL})"), re.compile(rf"\\(\\*{CONTRO
 _PARSE = re.compile(rf"\[INST\] (.*?) (?<!\\)\[/INST\] (.*?) (?<!\\)</s>", re.S)
 
 LEARNED_ROLE = "assistant"
-# Turns that decide which conversations stand together; later ones are still shared with
-# the conversation before.
-SORTED_TURNS = 8
 # A sequence that is this long ends with the conversation.
 SEQUENCE_CHARS = 1_000_000
 
@@ -66,10 +65,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                          F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("conv_id is not null")
-    early = F.when(F.coalesce("turn", F.lit(0)) < SORTED_TURNS, F.struct("turn", F.xxhash64("role", "text").alias("said")))
-    keys = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set(early)).getField("said").alias("path"))
-    ordered = turns.join(keys, "conv_id").repartitionByRange("path", "conv_id") \
-        .sortWithinPartitions("path", "conv_id", "turn", "role", "text").select("conv_id", "role", "text")
+    # Conversations are put in order by all their turns, in one row each; the turns then follow by place.
+    said = F.sort_array(F.collect_set(F.struct("turn", F.xxhash64("role", "text").alias("said")))).getField("said")
+    places = with_position(turns.groupBy("conv_id").agg(said.alias("path")), ["path", "conv_id"], "place").select("conv_id", "place")
+    ordered = turns.join(places, "conv_id").repartitionByRange("place") \
+        .sortWithinPartitions("place", "turn", "role", "text").select("conv_id", "role", "text")
     names = [f.split()[0] for f in FORMATTED.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), _INTERVALS, pa.string(), pa.int64()]
 
