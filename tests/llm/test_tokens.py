@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import struct
+import weakref
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import docs, documents, nothing
-from trustpanel.llm.bpe_automaton import ByteLevelCodec, LowerCaseCodec, encode_and_decode
+from trustpanel.llm.bpe_automaton import ByteLevelCodec, LowerCaseCodec, codec_for, encode_and_decode, forget_codecs
 from trustpanel.llm.packing import best_fit, pack_documents
 from trustpanel.llm.token_counts import count_tokens
 
@@ -81,3 +82,13 @@ def test_packing_no_rows(nothing):
 def test_best_fit_takes_the_tightest_room():
     bins, offsets, fill = best_fit(np.array([7, 5, 3, 5]), 10)
     assert fill.tolist() == [10, 10] and bins[0] == bins[2] and bins[1] == bins[3] and offsets.tolist() == [0, 0, 7, 5]
+
+
+def test_forgotten_codecs_leave_memory():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as f:
+        codec = codec_for(f.read(), LowerCaseCodec)
+    codec.encode("some words")
+    tables = weakref.ref(codec)
+    del codec
+    forget_codecs()
+    assert tables() is None

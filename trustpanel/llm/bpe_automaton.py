@@ -17,6 +17,7 @@ Decoding emits the arcs' labels.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
@@ -268,8 +269,10 @@ def codec_for(definition: str, kind: type = ByteLevelCodec, remembered: int = CA
 
 
 def forget_codecs() -> None:
-    """Free the memory of this Python worker's codecs."""
+    """Free the memory of this Python worker's codecs, once no variable holds one."""
     _codecs.clear()
+    # A codec's parts refer to each other, so only a collection frees them.
+    gc.collect()
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -131,6 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, t
                     rows, ids = [], []
                     yield out
         if not keep_tables:
+            codec = None
             forget_codecs()
         if rows:
             yield flush(rows, ids, following)[0]
