@@ -40,6 +40,11 @@ def test_xml_is_parsed_once_per_pipeline(spark, pipeline):
     assert plan_of(pipeline.typed_loans).count("from_xml") == 0
 
 
+def test_parse_counts_no_tags_or_characters(pipeline):
+    # Each would read every text once more, and no panel needs them.
+    assert not {"open_tags", "block_length"} & set(pipeline.parsed.filings.columns)
+
+
 def test_no_shuffle_carries_texts(spark, folder, pipeline):
     from trustpanel.operators import assets as A
     from trustpanel.operators import deals as D
