@@ -238,7 +238,7 @@ def chains(tied: DataFrame) -> DataFrame:
                     ["doc_id", "low", "high", "source", "source_low", "source_high", "places", "source_places"])
 
     return tied.repartition("doc_id").sortWithinPartitions("doc_id", "source", "place", "source_place").mapInArrow(
-        run, "doc_id long, low int, high int, source long, source_low int, source_high int, places array<int>, source_places array<int>")
+        lean(run), "doc_id long, low int, high int, source long, source_low int, source_high int, places array<int>, source_places array<int>")
 
 
 def word_ranges(docs: DataFrame, wanted: DataFrame) -> DataFrame:

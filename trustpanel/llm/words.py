@@ -8,7 +8,9 @@ words or n-grams meet with a probability of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -173,15 +175,24 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def release_memory() -> None:
+    """Give the system back what this process has freed, as Arrow and the C library keep it."""
+    pa.default_memory_pool().release_unused()
+    # Not every C library has this function; the others decide for themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def lean(run: Callable) -> Callable:
     """The task function, after which the Python worker gives up memory that nothing uses.
 
-    Workers wait for their next task beside the executor's other work, and Arrow keeps what
-    a task has freed: about as much as the worker's own code takes.
+    Workers wait for their next task beside the executor's other work, and what a task has
+    freed would stay with them: about as much as the worker's own code takes.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return task
 
