@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import asset, filing_text, index_file, index_line, inputs
+from trustpanel.operators import deals as D
 from trustpanel.plans import build as B
 from trustpanel.plans.pipeline import Pipeline
 
@@ -119,3 +120,13 @@ def test_zero_padded_ids_survive_the_sink_and_fixed_failures_leave_no_stale_rows
     assert {r["CIK"] for r in loans.collect()} == {"0000000012"}
     raw = spark.read.schema("CIK string").parquet(os.path.join(out, "trusts", "loan"))
     assert raw.select(F.length("CIK")).distinct().collect()[0][0] == 10
+
+
+def test_classification_searches_only_the_latest_reports(spark):
+    """Texts of other filings are left alone, so reading one of them here fails the query."""
+    rows = [line("ABS-EE", "Example Trust A", 21, "2020-03-01", 901), line("ABS-EE", "Example Trust A", 21, "2020-04-01", 902)]
+    made_up = inputs(spark, index_file("2020-QTR2.idx", rows), {path(21, 901): TEXT, path(21, 902): TEXT})
+    p = Pipeline(spark, made_up)
+    unread = F.when(F.col("path") == path(21, 901), F.raise_error(F.lit("an old report was searched")).cast("string"))
+    found = D.classify(p.latest_abs, made_up.raw_texts.select("path", unread.otherwise(F.col("text")).alias("text"))).collect()
+    assert [(r["accession_number"], r["request_ok"], r["is_cmbs"]) for r in found] == [(acc(902), True, True)]
