@@ -1,5 +1,6 @@
 """The per-trust store: whole replacements, no work for unchanged trusts, order kept with the rows."""
 
+import glob
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from trustpanel.operators import assets as A
 from trustpanel.operators import quality as Q
 from trustpanel.plans import build as B
 from trustpanel.plans.pipeline import Pipeline
+from trustpanel.session import even_reads
 from trustpanel.sources.tables import Inputs
 
 
@@ -108,3 +110,24 @@ def test_consolidated_rows_follow_first_appearance(spark, scratch):
     rows = sorted(B.consolidate_store(store, f"{scratch}/all")["loan"].collect(), key=lambda r: r["position"])
     assert [(r["loanID"], r[Q.END].month) for r in rows] == [
         (f"{cik}-{n}", month) for cik in ("0000000005", "0000000012") for n in "213" for month in (1, 2)]
+
+
+def test_failed_filings_of_many_trusts_are_written_by_several_tasks(spark, scratch):
+    store = B.PanelStore(spark, scratch, {"failed": B.S.published_failed_schema()})
+    rows = spark.createDataFrame([(f"{n:010d}",) for n in range(40)], "CIK string").select(
+        "CIK", *[F.lit(None).cast(f.dataType).alias(f.name) for f in store.schemas["failed"] if f.name != "CIK"])
+    store.replace(rows.select(F.col("CIK").alias("cik")), failed=rows)
+    files = glob.glob(f"{scratch}/failed/version=*/CIK=*/part-*")
+    assert len(files) == 40 == store.read("failed").count()
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_even_reads_divide_files_further_and_leave_the_settings(spark, scratch):
+    spark.range(64).repartition(16).write.parquet(f"{scratch}/t")
+    parts = lambda: spark.read.parquet(f"{scratch}/t").rdd.getNumPartitions()
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = parts(), spark.conf.get(name)
+    with even_reads(spark):
+        inside = parts()
+    assert inside == 16 > before[0]
+    assert (parts(), spark.conf.get(name)) == before

@@ -29,7 +29,7 @@ from trustpanel.operators import reports as R
 from trustpanel.operators.dictionary import panel_schema
 from trustpanel.operators.ordering import with_position
 from trustpanel.plans.pipeline import Pipeline
-from trustpanel.session import materialize
+from trustpanel.session import TASKS_PER_CORE, even_reads, materialize
 from trustpanel.sources import sinks as S
 from trustpanel.sources.snapshots import Snapshots, exists
 from trustpanel.sources.tables import Inputs
@@ -84,21 +84,25 @@ class PanelStore:
 
     def _scan(self, name: str, versions: list[str]) -> DataFrame:
         path = f"{self.folder}/{name}"
-        return self.spark.read.schema(self._stored(name)).option("basePath", path).parquet(
-            *[f"{path}/version={v}" for v in versions])
+        with even_reads(self.spark):  # There is a folder per trust.
+            return self.spark.read.schema(self._stored(name)).option("basePath", path).parquet(
+                *[f"{path}/version={v}" for v in versions])
 
     def replace(self, trusts: DataFrame, **frames: DataFrame) -> None:
         """Replace the given datasets of the given trusts (a cik column) with these rows.
 
         A trust's rows are brought together before they are written, so it gets as
-        many files as its size needs; a large one is split.
+        many files as its size needs; a large one is split. The failed filings are few
+        and short, but have a file per trust too: divided by size, one task would write all.
         """
         version = uuid.uuid4().hex
         new = []
         for name, df in frames.items():
             columns = self._stored(name).fieldNames()[:-1]
-            df.select(*columns).hint("rebalance", F.col("CIK")).write.partitionBy("CIK").parquet(
-                f"{self.folder}/{name}/version={version}")
+            rows = df.select(*columns)
+            together = (rows.repartition(TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, "CIK") if name == "failed"
+                        else rows.hint("rebalance", F.col("CIK")))
+            together.write.partitionBy("CIK").parquet(f"{self.folder}/{name}/version={version}")
             new.append(self._scan(name, [version]).groupBy("CIK").agg(F.count(F.lit(1)).alias("rows")).select(
                 "CIK", F.lit(name).alias("dataset"), F.lit(version).alias("version"), "rows"))
         replaced = trusts.select(F.col("cik").alias("CIK")).distinct()
@@ -138,7 +142,8 @@ def releases(spark: SparkSession, inputs: Inputs, cutoff) -> tuple[Pipeline, Pip
     now.text_flags = materialize(D.marker_flags(inputs.raw_texts))
     then.text_flags = now.text_flags.join(then.inputs.raw_listing.select("path"), "path", "left_semi")
     filings = A.filings_of(now.eligible).unionByName(A.filings_of(then.eligible)).distinct()
-    now.parsed_paths = then.parsed_paths = materialize(A.parse_texts(A.needed_texts(filings, inputs.raw_texts), now.dictionary))
+    with even_reads(spark):
+        now.parsed_paths = then.parsed_paths = materialize(A.parse_texts(A.needed_texts(filings, inputs.raw_texts), now.dictionary))
     return then, now
 
 
