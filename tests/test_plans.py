@@ -101,3 +101,10 @@ def test_results_do_not_depend_on_input_order(spark, folder, pipeline):
     cols = pipeline.loan_panel.columns
     assert other.loan_panel.select(*cols).exceptAll(pipeline.loan_panel.select(*cols)).count() == 0
     assert other.loan_panel.count() == pipeline.loan_panel.count()
+
+
+def test_gates_read_small_stored_tables(pipeline):
+    # Several gates read both; neither may bring the joins of all filings with it each time.
+    for table in (pipeline.degrees, pipeline.completeness):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
